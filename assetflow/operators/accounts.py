@@ -70,7 +70,7 @@ def price_orders_asof(orders: DataFrame, quote_log: DataFrame) -> DataFrame:
     As-of join by a union with the quote history and a forward fill per stock,
     chunked in time so a hot stock is spread over tasks.
     """
-    from assetflow.operators.scan import Agg, auto_chunk, running
+    from assetflow.operators.scan import Agg, running, time_chunk
     from assetflow.operators.valuation import usable_quotes
     o = distinct_orders(orders)
     quotes = usable_quotes(quote_log).select(
@@ -79,7 +79,7 @@ def price_orders_asof(orders: DataFrame, quote_log: DataFrame) -> DataFrame:
     rows = o.select("*", F.col("placed_ts").cast("timestamp").alias("__t"), F.lit(1).alias("__side"),
                     F.lit(None).cast("long").alias("__s"), F.lit(None).cast("double").alias("__p"))
     both = quotes.unionByName(rows, allowMissingColumns=True)
-    chunk = auto_chunk(both, F.unix_micros("__t"))
+    chunk = time_chunk(both, F.col("__t"))
     filled = running(both, ["stock_id"], [F.col("__t"), F.col("__side"), F.col("__s")],
                      [Agg("price", "last", F.col("__p"))], chunk=chunk)
     out = filled.where(F.col("__side") == 1)

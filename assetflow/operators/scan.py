@@ -115,22 +115,56 @@ def chunk_by_width(value: Column, origin: int, width: int) -> Column:
     return F.floor((value - F.lit(origin)) / F.lit(max(int(width), 1))).cast("long")
 
 
-def auto_chunk(df: DataFrame, value: Column, rows_per_chunk: int | None = None) -> Column | None:
-    """A chunk expression over ``value`` (a long, e.g. an offset or epoch
-    micros) sized so that an evenly spread input puts about
-    ``rows_per_chunk`` rows in a chunk. Reads one row of statistics
-    (count, min, max); returns None when one chunk suffices."""
-    rows_per_chunk = rows_per_chunk or _conf_rows_per_chunk(df)
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"),
-                   F.max(value).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n or lo is None or n <= rows_per_chunk:
-        return None
+# Session settings holding the chunk widths that ``configure_chunking``
+# derives from the input; unset means keys are kept whole.
+TIME_WIDTH_CONF = "assetflow.scan.timeChunkMicros"
+OFFSET_WIDTH_CONF = "assetflow.scan.offsetChunk"
+ROWS_CONF = "assetflow.scan.rowsPerChunk"
+
+
+def configure_chunking(records: DataFrame, ts: str = "timestamp", offset: str | None = "offset",
+                       rows_per_chunk: int | None = None) -> None:
+    """Size time and offset chunks from one pass of statistics over the raw
+    input (row count and the spans of its time and offset columns), so that
+    an evenly spread input puts about ``rows_per_chunk`` rows in a chunk.
+    Every table derived from the input has at most as many rows per unit of
+    time, so the same widths serve every later scan. Small inputs are left
+    unchunked."""
+    spark = records.sparkSession
+    rows_per_chunk = rows_per_chunk or _conf_rows_per_chunk(records)
+    aggs = [F.count(F.lit(1)).alias("n"), F.min(F.unix_micros(F.col(ts).cast("timestamp"))).alias("t0"),
+            F.max(F.unix_micros(F.col(ts).cast("timestamp"))).alias("t1")]
+    if offset:
+        aggs += [F.min(offset).alias("o0"), F.max(offset).alias("o1")]
+    st = records.agg(*aggs).first()
+    n = st["n"] or 0
+    if n <= rows_per_chunk or st["t0"] is None:
+        spark.conf.unset(TIME_WIDTH_CONF)
+        spark.conf.unset(OFFSET_WIDTH_CONF)
+        return
     chunks = -(-n // rows_per_chunk)
-    width = max((int(hi) - int(lo)) // chunks + 1, 1)
-    return chunk_by_width(value, int(lo), width)
+    spark.conf.set(TIME_WIDTH_CONF, str(max((st["t1"] - st["t0"]) // chunks + 1, 1)))
+    if offset and st["o0"] is not None:
+        spark.conf.set(OFFSET_WIDTH_CONF, str(max((int(st["o1"]) - int(st["o0"])) // chunks + 1, 1)))
+
+
+def time_chunk(df: DataFrame, ts: Column | None = None) -> Column | None:
+    """Chunk of a timestamp column by the configured width (None: unchunked)."""
+    w = df.sparkSession.conf.get(TIME_WIDTH_CONF, None)
+    if not w:
+        return None
+    ts = ts if ts is not None else F.col("ts")
+    return F.floor(F.unix_micros(ts) / F.lit(int(w))).cast("long")
+
+
+def offset_chunk(df: DataFrame, offset: Column) -> Column | None:
+    """Chunk of an offset column by the configured width (None: unchunked)."""
+    w = df.sparkSession.conf.get(OFFSET_WIDTH_CONF, None)
+    if not w:
+        return None
+    return F.floor(offset / F.lit(int(w))).cast("long")
 
 
 def _conf_rows_per_chunk(df: DataFrame) -> int:
-    v = df.sparkSession.conf.get("assetflow.scan.rowsPerChunk", None)
+    v = df.sparkSession.conf.get(ROWS_CONF, None)
     return int(v) if v else DEFAULT_ROWS_PER_CHUNK

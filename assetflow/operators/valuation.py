@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetflow.operators.changelog import latest_by_key
-from assetflow.operators.scan import Agg, auto_chunk, running
+from assetflow.operators.scan import Agg, running, time_chunk
 
 MONEY = "decimal(38,10)"
 
 
-def _time_chunk(df: DataFrame, rows_per_chunk: int | None = None) -> Column | None:
-    return auto_chunk(df, F.unix_micros("ts"), rows_per_chunk)
+def _time_chunk(df: DataFrame) -> Column | None:
+    return time_chunk(df, F.col("ts"))
 
 
 def usable_quotes(quote_log: DataFrame) -> DataFrame:
@@ -34,8 +34,7 @@ def usable_quotes(quote_log: DataFrame) -> DataFrame:
     return quote_log.where(~F.col("is_delete") & F.col("price").isNotNull())
 
 
-def price_positions(position_log: DataFrame, quote_log: DataFrame,
-                    rows_per_chunk: int | None = None) -> tuple[DataFrame, DataFrame]:
+def price_positions(position_log: DataFrame, quote_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valued, pending): position rows priced as-of their stock's last usable
     quote, and the rows released at the stock's first usable quote.
 
@@ -48,7 +47,7 @@ def price_positions(position_log: DataFrame, quote_log: DataFrame,
     positions = position_log.select(
         "uid", "stock_id", "quantity", "is_delete", "seq", "ts", F.lit(1).alias("__side"))
     both = quotes.unionByName(positions, allowMissingColumns=True)
-    chunk = _time_chunk(both, rows_per_chunk)
+    chunk = _time_chunk(both)
     priced = running(both, ["stock_id"], [F.col("ts"), F.col("__side"), F.col("seq")],
                      [Agg("__price", "last", F.col("price"))], chunk=chunk)
     rows = priced.where(F.col("__side") == 1)

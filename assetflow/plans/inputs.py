@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetflow.operators.scan import configure_chunking
 from assetflow.session import ensure_utc, work_dir
 from assetflow.sources import topics as topic_src
 
@@ -18,11 +19,17 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def topic_records(spark: SparkSession, base: str) -> DataFrame:
-    return table(spark, base, "topic_records")
+    """The folder's topic records; sizes scan chunks from their statistics."""
+    records = table(spark, base, "topic_records")
+    configure_chunking(records, ts="timestamp", offset="offset")
+    return records
 
 
 def change_events(spark: SparkSession, base: str) -> DataFrame:
-    return table(spark, base, "change_events")
+    """The folder's captured row changes; sizes scan chunks from them."""
+    events = table(spark, base, "change_events")
+    configure_chunking(events, ts="commit_ts", offset="lsn")
+    return events
 
 
 def logs(spark: SparkSession, base: str) -> dict[str, DataFrame]:

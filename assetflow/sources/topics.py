@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.functions import json_rows as J
-from assetflow.operators.scan import Agg, auto_chunk, running
+from assetflow.operators.scan import Agg, offset_chunk, running
 from assetflow.schemas import CASH, INOUT, POSITION, QUOTE, REQUIRED_VALUES, TABLES, SourceTable
 
 RECORD_IDENTITY = ["topic", "partition", "offset"]
@@ -61,7 +61,7 @@ def _valid(table: SourceTable, kdoc: Column, vdoc: Column, value: Column) -> Col
     return F.coalesce(key_ok, F.lit(False)) & (value.isNull() | row_ok)
 
 
-def decode(wire: DataFrame, topic: str, rows_per_chunk: int | None = None) -> DataFrame:
+def decode(wire: DataFrame, topic: str) -> DataFrame:
     """Typed changelog of one topic from wire rows (topic, key, value, seq, ts)."""
     table = TABLES[topic]
     kdoc, vdoc = J.parse(F.col("key")), J.parse(F.col("value"))
@@ -76,7 +76,7 @@ def decode(wire: DataFrame, topic: str, rows_per_chunk: int | None = None) -> Da
           for n, k in table.values],
         is_delete.alias("is_delete"), F.col("seq").cast("long").alias("seq"),
         F.col("ts").cast("timestamp").alias("raw_ts"))
-    chunk = auto_chunk(typed, F.col("seq"), rows_per_chunk)
+    chunk = offset_chunk(typed, F.col("seq"))
     out = running(typed, table.key_names, [F.col("seq").asc()],
                   [Agg("ts", "max", F.col("raw_ts"))], chunk=chunk)
     return out.select(*table.key_names, *table.value_names, "is_delete", "seq", "ts")
@@ -95,10 +95,10 @@ def malformed(records: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "key", "value", "timestamp")
 
 
-def topic_logs(records: DataFrame, rows_per_chunk: int | None = None) -> dict[str, DataFrame]:
+def topic_logs(records: DataFrame) -> dict[str, DataFrame]:
     """The four decoded changelogs of a topic-record table, keyed by topic."""
     wire = as_wire(distinct_records(records))
-    return {t: decode(wire, t, rows_per_chunk) for t in (CASH, POSITION, QUOTE, INOUT)}
+    return {t: decode(wire, t) for t in (CASH, POSITION, QUOTE, INOUT)}
 
 
 def cash_log(records: DataFrame) -> DataFrame:

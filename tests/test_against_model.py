@@ -13,6 +13,7 @@ from assetflow.operators import changelog as C
 from assetflow.operators import trend as TR
 from assetflow.operators import valuation as V
 from assetflow.operators import windows as W
+from assetflow.operators.scan import configure_chunking
 from assetflow.schemas import CASH, INOUT, POSITION, QUOTE
 from assetflow.sources import topics as T
 
@@ -30,6 +31,7 @@ def case(request, spark, data_root):
     else:
         spark.conf.unset("assetflow.scan.rowsPerChunk")
     records = spark.read.parquet(f"{base}/topic_records.parquet")
+    configure_chunking(records)
     raw = rows_of(records)
     logs = T.topic_logs(records)
     model_logs = {t: M.decode(raw, t) for t in (CASH, POSITION, QUOTE, INOUT)}
