@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,56 +43,106 @@ def components(links: DataFrame) -> DataFrame:
     return stored(out.join(least, "group").select("item", F.col("least").alias("group")), "components")
 
 
-def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+BLOCK_ITEMS = 128
+
+
+def linked_groups(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Group the items whose sets have a Jaccard similarity of ``threshold`` or
-    more, directly or through others.
-
-    ``members`` (bucket, item, size, shared) says which items may be similar:
-    those that have a bucket in common. ``size`` counts an item's elements and
-    ``shared`` those that any other item has too, which bounds every overlap.
-    ``similar`` takes pairs (a, b) and returns the true ones.
-
-    Not all pairs of a bucket are made. A round compares each member with a
-    leader of its bucket, first the item with the most company over all
-    buckets, which is most often the one that the others were copied from. A
-    leader then leaves its bucket, and a bucket whose members are all in one
-    group is done. What is left goes on with sixteen times the leaders, so that
-    in the end every pair is compared, ruled out by its bound, or known to be
-    in one group.
+    more, directly or through others: (item, group), of linked items only.
+
+    ``members`` (bucket, item) says which items may be similar: those that have a
+    bucket in common. ``sets`` (item, elements) has each item's distinct elements.
+
+    First, each member is compared with its bucket's leader, the item with the
+    most company over all buckets, which is most often the one that the others
+    were copied from. That settles nearly all buckets. Where a bucket still holds
+    several groups, its members are packed into blocks, and a task compares two
+    blocks at a time and returns only the links. Pairs within the leader's group
+    need no comparison, and members whose shared elements are too few for any
+    partner are left out, so copies that were each edited in ways of their own
+    cost nothing.
     """
     n = members.groupBy("bucket").agg(F.count("*").alias("n"))
     company = members.join(n, "bucket").groupBy("item").agg(F.sum("n").alias("company"))
-    left = members.join(company, "item").withColumn("group", F.col("item"))
-    links, leaders_each, groups = None, 1, None
-    while not (left := _open(stored(left, "members"), threshold)).isEmpty():
-        leaders = stored(
-            left.groupBy("bucket", F.pmod(F.xxhash64("item"), F.lit(leaders_each)))
-            .agg(F.max(F.struct("company", "item", "size", "shared", "group")).alias("leader"))
-            .select("bucket", "leader.*"), "leaders")
-        shared = F.least("m.shared", "l.shared")
-        pairs = (left.alias("m").join(leaders.alias("l"), (F.col("m.bucket") == F.col("l.bucket"))
-                                      & (F.col("m.group") != F.col("l.group"))
-                                      & _reaches(shared, F.col("m.size"), F.col("l.size"), threshold))
-                 .select(F.least("m.item", "l.item").alias("a"), F.greatest("m.item", "l.item").alias("b")))
-        new = similar(pairs.distinct())
-        links = stored(new if links is None else links.union(new), "similar")
-        groups = components(links)
-        left = (left.join(leaders.select("bucket", "item"), ["bucket", "item"], "left_anti").drop("group")
-                .join(groups, "item", "left").withColumn("group", F.coalesce("group", "item")))
-        leaders_each *= 16
-    return groups if groups is not None else members.select("item", F.col("item").alias("group")).limit(0)
-
-
-def _reaches(shared: Column, size: Column, other: Column, threshold: float) -> Column:
-    """Whether sets of these sizes can be similar when ``shared`` bounds their overlap."""
-    overlap = F.least(shared, size, other)
-    return overlap >= threshold * (size + other - overlap)
+    left = stored(members.join(company, "item").join(_shared_sizes(sets), "item")
+                  .withColumn("group", F.col("item")), "members")
+    left = _open(left, threshold)
+    leaders = stored(left.groupBy("bucket").agg(F.max(F.struct("company", "item")).alias("l"))
+                     .select("bucket", F.col("l.item").alias("leader")), "leaders")
+    pairs = (left.join(leaders, "bucket").where("item != leader")
+             .select(F.least("item", "leader").alias("a"), F.greatest("item", "leader").alias("b")).distinct())
+    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    links = stored(both.where(shared >= threshold * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), "similar")
+
+    groups = components(links)
+    left = (left.drop("group").join(groups, "item", "left").withColumn("group", F.coalesce("group", "item"))
+            .join(leaders, "bucket").join(groups.toDF("leader", "main"), "leader", "left"))
+    left = _open(stored(left.withColumn("main", F.col("group") == F.coalesce("main", "leader")), "members"), threshold)
+    if left.isEmpty():
+        return groups
+    return components(links.union(_links_in_blocks(left, sets, threshold)))
+
+
+def _links_in_blocks(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    count = members.groupBy("bucket", "main").agg(F.ceil(F.count("*") / BLOCK_ITEMS).alias("blocks"))
+    blocks = stored(
+        members.join(count, ["bucket", "main"]).join(sets, "item")
+        .groupBy("bucket", "main", F.pmod(F.xxhash64("item"), "blocks").alias("part"))
+        .agg(F.collect_list("item").alias("items"), F.collect_list("elements").alias("sets"))
+        .withColumn("block", F.xxhash64("bucket", "main", "part")), "blocks")
+    one, two = blocks.select("bucket", "main", "block"), blocks.select("bucket", F.col("main").alias("main2"),
+                                                                       F.col("block").alias("block2"))
+    pairs = one.join(two, "bucket").where("block <= block2 and not (main and main2)").select("block", "block2")
+    packs = blocks.select("block", "items", "sets")
+    found = (pairs.join(packs, "block").join(packs.toDF("block2", "items2", "sets2"), "block2")
+             .select(F.explode(_compare(threshold)("items", "sets", "items2", "sets2")).alias("l")))
+    return stored(found.select("l.a", "l.b").distinct(), "similar")
+
+
+def _compare(threshold: float) -> Column:
+    @F.arrow_udf("array<struct<a:long,b:long>>")
+    def compare(items: pa.Array, sets: pa.Array, items2: pa.Array, sets2: pa.Array) -> pa.Array:
+        return pa.array([_similar(items[i], sets[i], items2[i], sets2[i], threshold) for i in range(len(items))],
+                        pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+    return compare
+
+
+def _similar(items, sets, items2, sets2, threshold: float) -> list[dict]:
+    """The similar pairs between two blocks, by counting common elements."""
+    ids, ids2 = np.asarray(items.values), np.asarray(items2.values)
+    size, size2 = (np.diff(np.asarray(s.values.offsets)) for s in (sets, sets2))
+    element = np.concatenate([np.asarray(s.values.flatten()) for s in (sets, sets2)])
+    owner = np.repeat(np.arange(len(ids) + len(ids2)), np.concatenate([size, size2]))
+    order = np.argsort(element, kind="stable")
+    owner = owner[order]
+    number = np.cumsum(np.diff(element[order], prepend=element[order][:1]) != 0)
+    overlap = np.zeros((len(ids), len(ids2)), np.float32)
+    width = 1 << 14
+    for low in range(0, int(number[-1]) + 1, width):
+        part = slice(*np.searchsorted(number, [low, low + width]))
+        has = np.zeros((len(ids) + len(ids2), width), np.float32)
+        has[owner[part], number[part] - low] = 1
+        overlap += has[:len(ids)] @ has[len(ids):].T
+    near = overlap >= threshold * (size[:, None] + size2[None] - overlap)
+    return [{"a": int(min(a, b)), "b": int(max(a, b))} for a, b in zip(ids[near.nonzero()[0]], ids2[near.nonzero()[1]])
+            if a != b]
+
+
+def _shared_sizes(sets: DataFrame) -> DataFrame:
+    """(item, size, shared): an item's elements, and those that any other item has too."""
+    own = (sets.select("item", F.explode("elements").alias("e")).groupBy("e")
+           .agg(F.min("item").alias("item"), F.max("item").alias("high")).where("item = high")
+           .groupBy("item").agg(F.count("*").alias("own")))
+    return (sets.select("item", F.size("elements").cast("long").alias("size")).join(own, "item", "left")
+            .select("item", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared")))
 
 
 def _open(members: DataFrame, threshold: float) -> DataFrame:
     """Members that can still gain a link: their bucket holds several groups, and
-    their bound allows for its smallest item (or one of just their shared part)."""
+    their shared elements allow for its smallest item (or one of just those)."""
     buckets = (members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                              F.min("size").alias("least")).where("low != high"))
-    fits = _reaches(F.col("shared"), F.col("size"), F.greatest("least", "shared"), threshold)
+    partner = F.greatest("least", "shared")
+    fits = F.col("shared") >= threshold * (F.col("size") + partner - F.col("shared"))
     return stored(members.join(buckets, "bucket").where(fits).select(members.columns), "open-members")

@@ -111,25 +111,6 @@ def bag_of(text: pa.Array) -> pa.Array:
     return lists(np.concatenate(values).view(np.int64), np.concatenate(sizes), pa.int64())
 
 
-def overlap_test(sets: DataFrame, threshold: float):
-    """A test of pairs (a, b) by the exact Jaccard similarity of their ``sets`` (item, elements)."""
-    def similar(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-        shared = F.size(F.array_intersect("of_a", "of_b"))
-        return both.where(shared >= threshold * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
-    return similar
-
-
-def shared_sizes(sets: DataFrame) -> DataFrame:
-    """How many elements of each item any other item has too: (item, size, shared)."""
-    own = (sets.select("item", F.explode("elements").alias("e")).groupBy("e")
-           .agg(F.min("item").alias("item"), F.max("item").alias("high")).where("item = high")
-           .groupBy("item").agg(F.count("*").alias("own")))
-    size = F.size("elements").cast("long")
-    return (sets.select("item", size.alias("size")).join(own, "item", "left")
-            .select("item", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared")))
-
-
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document id: ``doc_id``, ``group_id`` (the smallest id among
@@ -153,7 +134,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int =
     members = stored(buckets.join(shared.select("bucket"), "bucket", "left_semi").distinct(), "candidates")
     items = members.select("item").distinct()
     sets = stored(docs.join(items, docs["id"] == items["item"]).select("item", bag_of("text").alias("elements")), "bags")
-    groups = linked_groups(members.join(shared_sizes(sets), "item"), overlap_test(sets, threshold), threshold)
+    groups = linked_groups(members, sets, threshold)
     classes = stored(texts.join(groups, "item", "left")
                      .select("k1", "k2", F.coalesce("group", "item").alias("group_id")), "classes")
     found = rows_.select("id", "k1", "k2", "size").join(classes, ["k1", "k2"], "left").select(
