@@ -40,8 +40,8 @@ class SuffixArray:
         packed = min(63 // bits, depth) or 1
         key = np.zeros(n, np.int64)
         for j in range(packed):         # the first words of each suffix in one number
-            key = (key << bits)
-            key[:n - j] += ids[j:] if j else ids
+            key <<= bits
+            key[:max(n - j, 0)] += ids[j:]
         order = np.argsort(key[at], kind="stable")
         self.order = at[order]
         sorted_key = key[self.order]

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from assetflow.llm.tables import lists
+from assetflow.llm.words import slices
 
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6   # piece types
-JOINED = 64     # words encoded as one string
+JOINED = 64             # words encoded as one string
+SLICE_BYTES = 4 << 20   # text encoded at a time
 
 
 def fields(message: bytes) -> Iterator[tuple[int, object]]:
@@ -201,10 +203,14 @@ def _tokenizer(model: Model):
 def _encoder(codec) -> Column:
     @F.arrow_udf("ids array<int>, round_trip boolean")
     def encode(text: pa.Array) -> pa.Array:
-        texts = text.fill_null("").to_pylist()
-        ids, count = _codec(codec.value).encode(texts)
-        same = [a == b for a, b in zip(_codec(codec.value).decode(ids, count), texts)]
-        return pa.StructArray.from_arrays([lists(ids, count, pa.int32()), pa.array(same, pa.bool_())],
+        own, parts = _codec(codec.value), [(np.zeros(0, np.int32), np.zeros(0, np.int64), [])]
+        for first, _, offsets in slices(text, SLICE_BYTES):
+            texts = text.slice(first, len(offsets) - 1).fill_null("").to_pylist()
+            ids, count = own.encode(texts)
+            parts.append((ids, count, [a == b for a, b in zip(own.decode(ids, count), texts)]))
+        ids, count, same = zip(*parts)
+        return pa.StructArray.from_arrays([lists(np.concatenate(ids), np.concatenate(count), pa.int32()),
+                                           pa.array([x for part in same for x in part], pa.bool_())],
                                           names=["ids", "round_trip"])
     return encode
 
