@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assetflow.operators.scan import Agg, running
+from assetflow.operators.scan import Agg, offset_chunk, running
 
 
 def latest_order(seq: str = "seq", is_delete: str = "is_delete") -> Column:
@@ -38,17 +38,18 @@ def upserts_only(log: DataFrame) -> DataFrame:
     return log.where(~F.col("is_delete"))
 
 
-def retractions(log: DataFrame, keys: list[str], value: str, chunk: Column | None = None) -> DataFrame:
+def retractions(log: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Upsert changelog -> retract stream (``is_add`` true adds, false retracts).
 
     Per key in seq order the state is the last upsert since the last delete.
     An upsert retracts the state (old value and seq) if there is one, then
     adds itself; a delete retracts the state if there is one. Rows carry the
-    ts of the change that caused them.
+    ts of the change that caused them. ``seq`` must be the records' offset.
     """
     prev = F.struct(F.col("is_delete").alias("d"), F.col(value).alias("v"), F.col("seq").alias("s"))
     with_prev = running(log, keys, [F.col("seq").asc(), F.col("is_delete").asc()],
-                        [Agg("__prev", "last", prev, inclusive=False)], chunk=chunk)
+                        [Agg("__prev", "last", prev, inclusive=False)],
+                        chunk=offset_chunk(log, F.col("seq")))
     has_state = F.col("__prev").isNotNull() & ~F.col("__prev.d")
     retract = F.when(has_state, F.struct(F.col("__prev.v").alias(value), F.lit(False).alias("is_add"),
                                          F.col("__prev.s").alias("seq")))

@@ -6,7 +6,8 @@ share of all rows) that task becomes the whole job. ``running`` splits each key
 into chunks along its order, computes the running aggregate inside every
 (key, chunk) group, then adds the carry of all earlier chunks, which comes from
 a small table with one row per (key, chunk). The result equals the plain
-window's.
+window's. The chunked rows are written once to the shared work folder and read
+for both purposes, so nested running aggregates never recompute their input.
 
 Supported aggregates are monoids: ``sum``, ``max``, ``min`` and ``last``
 (the last non-null value, i.e. a forward fill). Frames are either inclusive
@@ -20,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assetflow.session import written_once
+
 CHUNK = "__chunk"
 _RN = "__rn"
 
@@ -93,7 +96,7 @@ def running(df: DataFrame, keys: list[str], order: list[Column], aggs: list[Agg]
     for a in aggs:
         cols[f"__tot_{a.name}"] = _local(a.kind, a.expr, incl)
     cols[_RN] = F.row_number().over(w_rows)
-    local = base.withColumns(cols)
+    local = written_once(base.withColumns(cols), "running")
 
     totals = local.groupBy(*keys, CHUNK).agg(
         *[F.max_by(F.col(f"__tot_{a.name}"), F.col(_RN)).alias(f"__tot_{a.name}") for a in aggs])
@@ -115,54 +118,59 @@ def chunk_by_width(value: Column, origin: int, width: int) -> Column:
     return F.floor((value - F.lit(origin)) / F.lit(max(int(width), 1))).cast("long")
 
 
-# Session settings holding the chunk widths that ``configure_chunking``
-# derives from the input; unset means keys are kept whole.
-TIME_WIDTH_CONF = "assetflow.scan.timeChunkMicros"
-OFFSET_WIDTH_CONF = "assetflow.scan.offsetChunk"
+def chunk_by_bounds(value: Column, bounds: list[int]) -> Column:
+    """Chunk id: how many of ``bounds`` are at or below ``value``."""
+    at_or_below = F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= value)
+    return F.size(at_or_below).cast("long")
+
+
+# Session settings holding the chunk bounds that ``configure_chunking`` derives
+# from the input; unset means keys are kept whole.
+TIME_BOUNDS_CONF = "assetflow.scan.timeBounds"
+OFFSET_BOUNDS_CONF = "assetflow.scan.offsetBounds"
 ROWS_CONF = "assetflow.scan.rowsPerChunk"
+MOST_CHUNKS = 256
 
 
 def configure_chunking(records: DataFrame, ts: str = "timestamp", offset: str | None = "offset",
                        rows_per_chunk: int | None = None) -> None:
-    """Size time and offset chunks from one pass of statistics over the raw
-    input (row count and the spans of its time and offset columns), so that
-    an evenly spread input puts about ``rows_per_chunk`` rows in a chunk.
-    Every table derived from the input has at most as many rows per unit of
-    time, so the same widths serve every later scan. Small inputs are left
-    unchunked."""
+    """Choose time and offset bounds from one pass of statistics over the raw
+    input, so that each chunk holds about ``rows_per_chunk`` of its rows (more
+    when that would take over ``MOST_CHUNKS`` chunks).
+
+    Bounds are quantiles, so a burst or a single wrong clock doesn't put most
+    rows into one chunk. An input of one chunk needs no bounds.
+    """
     spark = records.sparkSession
     rows_per_chunk = rows_per_chunk or _conf_rows_per_chunk(records)
-    aggs = [F.count(F.lit(1)).alias("n"), F.min(F.unix_micros(F.col(ts).cast("timestamp"))).alias("t0"),
-            F.max(F.unix_micros(F.col(ts).cast("timestamp"))).alias("t1")]
-    if offset:
-        aggs += [F.min(offset).alias("o0"), F.max(offset).alias("o1")]
-    st = records.agg(*aggs).first()
-    n = st["n"] or 0
-    if n <= rows_per_chunk or st["t0"] is None:
-        spark.conf.unset(TIME_WIDTH_CONF)
-        spark.conf.unset(OFFSET_WIDTH_CONF)
+    spark.conf.unset(TIME_BOUNDS_CONF)
+    spark.conf.unset(OFFSET_BOUNDS_CONF)
+    chunks = min(-(-records.count() // rows_per_chunk), MOST_CHUNKS)
+    if chunks < 2:
         return
-    chunks = -(-n // rows_per_chunk)
-    spark.conf.set(TIME_WIDTH_CONF, str(max((st["t1"] - st["t0"]) // chunks + 1, 1)))
-    if offset and st["o0"] is not None:
-        spark.conf.set(OFFSET_WIDTH_CONF, str(max((int(st["o1"]) - int(st["o0"])) // chunks + 1, 1)))
+    shares = [i / chunks for i in range(1, chunks)]
+    values = {TIME_BOUNDS_CONF: F.unix_micros(F.col(ts).cast("timestamp"))}
+    if offset:
+        values[OFFSET_BOUNDS_CONF] = F.col(offset).cast("long")
+    found = records.agg(*[F.percentile_approx(v, shares).alias(name) for name, v in values.items()]).first()
+    for name in values:
+        if found[name]:
+            spark.conf.set(name, ",".join(str(b) for b in sorted(set(found[name]))))
+
+
+def _chunk(df: DataFrame, conf: str, value: Column) -> Column | None:
+    bounds = df.sparkSession.conf.get(conf, None)
+    return chunk_by_bounds(value, [int(b) for b in bounds.split(",")]) if bounds else None
 
 
 def time_chunk(df: DataFrame, ts: Column | None = None) -> Column | None:
-    """Chunk of a timestamp column by the configured width (None: unchunked)."""
-    w = df.sparkSession.conf.get(TIME_WIDTH_CONF, None)
-    if not w:
-        return None
-    ts = ts if ts is not None else F.col("ts")
-    return F.floor(F.unix_micros(ts) / F.lit(int(w))).cast("long")
+    """Chunk of a timestamp column by the configured bounds (None: unchunked)."""
+    return _chunk(df, TIME_BOUNDS_CONF, F.unix_micros(ts if ts is not None else F.col("ts")))
 
 
 def offset_chunk(df: DataFrame, offset: Column) -> Column | None:
-    """Chunk of an offset column by the configured width (None: unchunked)."""
-    w = df.sparkSession.conf.get(OFFSET_WIDTH_CONF, None)
-    if not w:
-        return None
-    return F.floor(offset / F.lit(int(w))).cast("long")
+    """Chunk of an offset column by the configured bounds (None: unchunked)."""
+    return _chunk(df, OFFSET_BOUNDS_CONF, offset)
 
 
 def _conf_rows_per_chunk(df: DataFrame) -> int:

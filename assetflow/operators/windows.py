@@ -12,19 +12,18 @@ wins on equal seq) and stamp it with the window end as its ``ts``:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetflow.operators.changelog import latest_order
-from assetflow.operators.scan import Agg, running
+from assetflow.operators.scan import Agg, running, time_chunk
 
 
 def _with_delete_flag(log: DataFrame) -> DataFrame:
     return log if "is_delete" in log.columns else log.withColumn("is_delete", F.lit(False))
 
 
-def session_latest(log: DataFrame, keys: list[str], values: list[str], gap_seconds: float,
-                   chunk: Column | None = None) -> DataFrame:
+def session_latest(log: DataFrame, keys: list[str], values: list[str], gap_seconds: float) -> DataFrame:
     """Latest row per key and session of ``gap_seconds``.
 
     Sessions are found by a running scan (gaps and islands), so a key with
@@ -32,6 +31,7 @@ def session_latest(log: DataFrame, keys: list[str], values: list[str], gap_secon
     final ``max_by`` aggregates partially before its shuffle.
     """
     log = _with_delete_flag(log)
+    chunk = time_chunk(log)
     gap_us = int(round(gap_seconds * 1_000_000))
     order = [F.col("ts").asc(), F.col("seq").asc(), F.col("is_delete").asc()]
     prev = running(log, keys, order, [Agg("__prev_ts", "max", F.col("ts"), inclusive=False)], chunk=chunk)
@@ -72,20 +72,20 @@ PROFIT_THROTTLE_S = 1
 ASSET_VALUES = ["cash_value", "position_value", "total_value"]
 
 
-def cash_debounce(cash_log: DataFrame, gap_seconds: float = CASH_DEBOUNCE_S, chunk=None) -> DataFrame:
-    return session_latest(cash_log, ["uid"], ["cash_value"], gap_seconds, chunk)
+def cash_debounce(cash_log: DataFrame, gap_seconds: float = CASH_DEBOUNCE_S) -> DataFrame:
+    return session_latest(cash_log, ["uid"], ["cash_value"], gap_seconds)
 
 
-def position_debounce(position_log: DataFrame, gap_seconds: float = POSITION_DEBOUNCE_S, chunk=None) -> DataFrame:
-    return session_latest(position_log, ["uid", "stock_id"], ["quantity"], gap_seconds, chunk)
+def position_debounce(position_log: DataFrame, gap_seconds: float = POSITION_DEBOUNCE_S) -> DataFrame:
+    return session_latest(position_log, ["uid", "stock_id"], ["quantity"], gap_seconds)
 
 
-def asset_settle(asset_updates: DataFrame, gap_seconds: float = ASSET_SETTLE_S, chunk=None) -> DataFrame:
-    return session_latest(asset_updates, ["uid"], ASSET_VALUES, gap_seconds, chunk)
+def asset_settle(asset_updates: DataFrame, gap_seconds: float = ASSET_SETTLE_S) -> DataFrame:
+    return session_latest(asset_updates, ["uid"], ASSET_VALUES, gap_seconds)
 
 
-def profit_settle(profit_updates: DataFrame, gap_seconds: float = PROFIT_SETTLE_S, chunk=None) -> DataFrame:
-    return session_latest(profit_updates, ["uid"], ["profit_value"], gap_seconds, chunk)
+def profit_settle(profit_updates: DataFrame, gap_seconds: float = PROFIT_SETTLE_S) -> DataFrame:
+    return session_latest(profit_updates, ["uid"], ["profit_value"], gap_seconds)
 
 
 def quote_throttle(quote_log: DataFrame, size_seconds: float = QUOTE_THROTTLE_S) -> DataFrame:

@@ -29,6 +29,7 @@ from assetflow.schemas import CASH, INOUT, POSITION, QUOTE
 from assetflow.sinks.versioned import VersionedStore, merge_upserts, new_log_rows
 from assetflow.sources import topics as topic_src
 
+REJECTED = "malformed_records"
 ASSET_COLS = ["uid", "cash_value", "position_value", "total_value"]
 
 
@@ -93,25 +94,28 @@ def decode_published(wire: DataFrame, schema: T.StructType) -> DataFrame:
 # ---- jobs with sinks ------------------------------------------------------------
 
 def _publish_keyed(store: VersionedStore, table_name: str, topic_name: str, log: DataFrame,
-                   keys: list[str], values: list[str]) -> None:
+                   keys: list[str], values: list[str], rejected: DataFrame | None = None) -> None:
     """Upsert the changelog into the table and append its new wire rows to
-    the topic, as one version. The changelog is persisted so both sinks come
-    from one computation."""
+    the topic, as one version, with the input's ``rejected`` records if given.
+    The changelog is persisted so both sinks come from one computation."""
     log = log.persist()
     wire = encode_upserts(log, keys, values)
     table = merge_upserts(store.read_table(table_name), log, keys, values)
     topic = new_log_rows(store.read_topic(topic_name), wire, ["key", "seq"])
-    store.publish(tables={table_name: table}, topics={topic_name: topic})
+    topics = {topic_name: topic}
+    if rejected is not None:
+        topics[REJECTED] = new_log_rows(store.read_topic(REJECTED), rejected, topic_src.RECORD_IDENTITY)
+    store.publish(tables={table_name: table}, topics=topics)
     log.unpersist()
 
 
 def run_asset_job(spark: SparkSession, logs: dict[str, DataFrame], root: str,
-                  sizes: WindowSizes = DEFAULT_SIZES) -> VersionedStore:
+                  sizes: WindowSizes = DEFAULT_SIZES, rejected: DataFrame | None = None) -> VersionedStore:
     """Run the asset job on decoded logs (keyed by topic) and publish both
-    sinks under ``root``."""
+    sinks under ``root``; ``rejected`` records are quarantined beside them."""
     log = asset_changelog(logs[CASH], logs[POSITION], logs[QUOTE], sizes)
     store = VersionedStore(spark, root)
-    _publish_keyed(store, "user_asset", "asset_changelog", log, ["uid"], ASSET_COLS[1:])
+    _publish_keyed(store, "user_asset", "asset_changelog", log, ["uid"], ASSET_COLS[1:], rejected)
     return store
 
 
@@ -140,8 +144,9 @@ def run_trend_job(spark: SparkSession, changelog: DataFrame, until, root: str, t
 
 def asset_store(spark: SparkSession, base: str) -> VersionedStore:
     """Run (or rerun, idempotently) the asset job over the folder."""
-    logs = topic_src.topic_logs(inputs.topic_records(spark, base))
-    return run_asset_job(spark, logs, inputs.sink_root(spark, base, "asset_job"))
+    records = inputs.topic_records(spark, base)
+    return run_asset_job(spark, topic_src.topic_logs(records), inputs.sink_root(spark, base, "asset_job"),
+                         rejected=topic_src.malformed(records))
 
 
 def profit_store(spark: SparkSession, base: str) -> VersionedStore:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all timestamp arithmetic, adaptive
 # execution for runtime re-planning (partition coalescing, skew splitting,
@@ -41,14 +42,25 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for sinks and lineage cuts.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when the setting is absent (a local run or
-    a test) is a fresh folder created and recorded in the session.
+    every executor can reach; without it there is an error. Only a local
+    session gets a fresh folder, recorded in the session.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         d = tempfile.mkdtemp(prefix="assetflow-")
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back: later
+    steps neither recompute it nor lose it with an executor."""
+    path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
