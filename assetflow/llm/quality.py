@@ -6,8 +6,9 @@ that repeats the one before). An n-gram's feature is the log of how much more
 often good texts have it than bad ones. Weights come from dual coordinate
 descent on the hinge loss, mixed with the plain naive Bayes weights.
 
-The n-gram counts are taken over all training rows, by Spark. The linear model is
-then fitted on at most ``FIT_ROWS`` of them, chosen by hash.
+Training takes a bounded sample of the labels, so that only labels, never texts,
+move between machines: Spark counts the n-grams of ``COUNT_ROWS`` texts, and the
+linear model is fitted on ``FIT_ROWS`` of those. Both are chosen by hash.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from assetflow.llm.tables import lists, stored
 from assetflow.llm.words import _LOWER, mix, slices
 
 FEATURES = 1 << 18
+COUNT_ROWS = 50_000
 FIT_ROWS = 10_000
 SMOOTHING = 1.0
 COST = 0.1
@@ -121,6 +123,20 @@ class Model:
         return np.bincount(text, (self.ratio * self.weight)[feature], n) / np.maximum(length, 1e-9) + self.bias
 
 
+def sampled(rows: DataFrame, draw: Column, most: int) -> DataFrame:
+    """At most ``most`` rows, and about as many where there are more: those with the smallest ``draw``, a hash."""
+    n = rows.count()
+    if n <= most:
+        return rows
+    low = F.pmod(draw, F.lit(1 << 60))      # sorts few more rows than it returns
+    return rows.where(low < int((1 << 60) * min(1.0, 1.1 * most / n))).orderBy(low).limit(most)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = COUNT_ROWS, doc_id: str = "doc_id") -> DataFrame:
+    """Documents joined to a sample of at most ``most`` rows of ``labels``, which is small enough to broadcast."""
+    return docs.join(F.broadcast(sampled(labels, F.xxhash64(doc_id), most)), doc_id)
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "label", fit_rows: int = FIT_ROWS) -> Model:
     """Fit the model to rows with a label of 0 or 1; others are left out.
 
@@ -141,9 +157,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", fit_row
     share = [(seen[c] + SMOOTHING) / (total[c] + 2 * SMOOTHING) for c in (0, 1)]
     ratio = np.log(share[1] / share[0])
 
-    n = sum(total.values())
-    part = rows.where(F.pmod("draw", F.lit(1_000_000)) < int(1_000_000 * min(1.0, fit_rows / n))) if n > fit_rows else rows
-    part = part.orderBy("draw").limit(fit_rows).toArrow()
+    part = sampled(rows, F.col("draw"), fit_rows).orderBy("draw").toArrow()
     labels = np.asarray(part["label"]) * 2 - 1
     count = {c: max((labels == c).sum(), 1) for c in (-1, 1)}
     cost = np.array([COST * len(labels) / (2 * count[c]) for c in labels])      # both labels weigh the same

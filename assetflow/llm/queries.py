@@ -82,8 +82,8 @@ def documents_sharded(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
     """Fitted to the labelled documents, but for the third held out."""
     ids = F.col("doc_id")
-    known = labels.where(~quality.held_out(ids)).select("doc_id", F.col("quality").alias("label"))
-    return quality.train(docs.where(~quality.held_out(ids)).select("doc_id", "text").join(known, "doc_id"))
+    known = labels.where(~quality.held_out(ids) & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
+    return quality.train(quality.labelled_texts(docs.select("doc_id", "text"), known))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
