@@ -3,8 +3,8 @@
 Each vector is turned by a random rotation and kept as one sign bit a dimension,
 with its length and how well the signs point its way. From the bits alone, a
 query's inner product with the vector is estimated without bias and with a known
-error. Only vectors whose upper bound reaches the k-th best lower bound are
-compared exactly, in double precision.
+error. The k best estimates are compared exactly, in double precision, and then
+all vectors whose upper bound reaches the worst of those.
 
 Vectors are packed into shards and queries into blocks, both of bounded size;
 every block meets every shard, and each pair gives its k best.
@@ -21,8 +21,7 @@ from assetflow.llm.tables import stored
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 256
-QUERY_BITS = 6
-DEVIATIONS = 3.0        # width of the error bound, in standard deviations
+DEVIATIONS = 2.0        # width of the error bound, in standard deviations
 SEED = 7
 
 
@@ -32,40 +31,24 @@ def rotation(dim: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def _packed_bits(bits: np.ndarray) -> np.ndarray:
-    """Rows of bits as rows of 64-bit words."""
-    packed = np.packbits(bits, axis=1)
-    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
-
-
 class Codes:
     """One-bit codes of vectors (rows of ``x``) with the scalars for estimates."""
 
     def __init__(self, x: np.ndarray):
         self.dim = x.shape[1]
         turned = x @ rotation(self.dim)
-        self.bits = _packed_bits(turned > 0)
-        self.ones = np.bitwise_count(self.bits).sum(1, dtype=np.int64)
-        self.length = np.linalg.norm(x, axis=1)
-        # cosine between the vector and its signs
-        self.fit = np.abs(turned).sum(1) / (self.length * np.sqrt(self.dim))
-        self.error = np.sqrt(np.maximum(1 - self.fit ** 2, 0) / max(self.dim - 1, 1)) / self.fit
-
-    def bounds(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds of the inner products with a query."""
-        turned = query @ rotation(self.dim) if query.ndim == 1 else query[0]
-        low, high = turned.min(), turned.max()
-        step = (high - low) / ((1 << QUERY_BITS) - 1) or 1.0
-        level = np.rint((turned - low) / step).astype(np.uint8)
-        planes = _packed_bits((level >> np.arange(QUERY_BITS, dtype=np.uint8)[:, None]) & 1)
-        dot = np.zeros(len(self.bits), np.int64)
-        for j in range(QUERY_BITS):
-            dot += np.bitwise_count(self.bits & planes[j]).sum(1, dtype=np.int64) << j
-        signs = 2 * (step * dot + low * self.ones) - (step * level.sum(dtype=np.int64) + low * self.dim)
-        estimate = self.length * signs / (np.sqrt(self.dim) * self.fit)
-        rounding = self.length * step / (2 * self.fit)
-        margin = self.length * np.linalg.norm(turned) * self.error * DEVIATIONS + rounding
-        return estimate - margin, estimate + margin
+        self.bits = np.packbits(turned > 0, axis=1)
+        length = np.linalg.norm(x, axis=1)
+        fit = np.abs(turned).sum(1) / (length * np.sqrt(self.dim))      # cosine between the vector and its signs
+        self.scale = length / (np.sqrt(self.dim) * fit)
+        self.margin = DEVIATIONS * length / fit * np.sqrt(np.maximum(1 - fit ** 2, 0) / max(self.dim - 1, 1))
+
+    def estimates(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated inner products of each query with each vector, and how far off they may be."""
+        turned = (queries @ rotation(self.dim)).astype(np.float32)
+        positive = turned @ np.unpackbits(self.bits, axis=1, count=self.dim).astype(np.float32).T
+        return ((2 * positive - turned.sum(1, keepdims=True)) * self.scale.astype(np.float32),
+                np.linalg.norm(queries, axis=1)[:, None] * self.margin)
 
 
 def _search(ids: np.ndarray, x: np.ndarray, queries: np.ndarray, q: np.ndarray, k: int):
@@ -81,14 +64,19 @@ def _search(ids: np.ndarray, x: np.ndarray, queries: np.ndarray, q: np.ndarray,
     nth[by_group] = np.arange(len(ids)) - np.repeat(np.cumsum(size) - size, size)
     keep = nth <= k
     ids, x = ids[keep], x[keep].astype(np.float64)
-    codes = Codes(x)
-    turn = rotation(x.shape[1])
-    for own, query in zip(queries, q.astype(np.float64)):
-        low, high = codes.bounds((query @ turn)[None])
-        other = ids != own
-        low = low[other]
-        bar = np.partition(low, len(low) - k)[len(low) - k] if len(low) > k else -np.inf
-        near = np.flatnonzero(other & (high >= bar))
+    q = q.astype(np.float64)
+    for own, query, estimate, margin in zip(queries, q, *Codes(x).estimates(q)):
+        estimate[ids == own] = -np.inf
+        reach = ids != own
+        if len(ids) > k:
+            # What the k best estimates really score is the bar that others must be able to reach.
+            likely = np.argpartition(estimate, -k)[-k:]
+            reach &= estimate + margin >= (x[likely] @ query).min()
+            reach[likely] = ids[likely] != own
+        near = np.flatnonzero(reach)
+        score = x[near] @ query
+        if len(near) > k:       # sums of a fixed order for those left, so that equal vectors tie
+            near = near[score >= np.partition(score, -k)[-k] - 1e-9 * np.abs(score).max()]
         score = (x[near] * query).sum(1)
         best = np.lexsort((ids[near], -score))[:k]
         yield ids[near][best], score[best]
