@@ -27,7 +27,7 @@ SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6   # piece types
 JOINED = 64             # words encoded as one string
-SLICE_BYTES = 4 << 20   # text encoded at a time
+SLICE_BYTES = 1 << 20   # text encoded at a time
 
 
 def fields(message: bytes) -> Iterator[tuple[int, object]]:
