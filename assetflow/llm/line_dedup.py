@@ -1,7 +1,8 @@
 """Runs of lines that repeat across or within documents.
 
-Of every ``run`` neighbouring lines, the one with the smallest hash is a
-fingerprint (winnowing), so two copies of a run always have one in common.
+A run is a number of neighbouring lines, or fewer that have over 50 words
+together. The line of each run with the smallest hash is a fingerprint
+(winnowing), so two copies of a run always have one in common.
 Fingerprints that occur more than once are joined back to their positions. From
 there matches are extended both ways: every run that holds such a position is
 looked up, and the first document with it keeps it. Later copies are deleted,
@@ -20,32 +21,37 @@ from assetflow.llm.words import mix
 
 RUN_LINES = 3
 RUN_CHARS = 40      # a run with fewer characters is too common to count as a copy
+LONG_WORDS = 50     # fewer lines are a run too if they have more words than this
 
 
 def _lines(text: Column) -> Column:
-    """(hash, characters) of a text's lines that aren't blank, white space around them left out."""
+    """(hash, characters, words) of a text's lines that aren't blank, white space around them left out."""
     lines = F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
-    return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("chars")))
+    return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("chars"),
+                                                 F.size(F.split(x, r"\s+")).alias("words")))
 
 
 def _runs(lines: pa.Array, run: int):
-    """For each text with lines: its row, line hashes, characters, and the number of lines in a run."""
+    """For each text with lines and each number of lines in a run: the text's row,
+    line hashes and characters, that number, and the lines at which such runs start."""
     off = np.asarray(lines.offsets)
-    hashes, chars = (np.asarray(lines.values.field(k)) for k in ("hash", "chars"))
+    hashes, chars, words = (np.asarray(lines.values.field(k)) for k in ("hash", "chars", "words"))
     for i in np.flatnonzero(np.diff(off)):
         part = slice(off[i], off[i + 1])
-        yield i, hashes[part], chars[part], min(run, off[i + 1] - off[i])
+        most, total = min(run, off[i + 1] - off[i]), np.append(0, np.cumsum(words[part]))
+        for k in range(1, most + 1):
+            yield i, hashes[part], chars[part], k, np.flatnonzero((total[k:] - total[:-k] > LONG_WORDS) | (k == most))
 
 
 def _fingerprints(run: int) -> Column:
     @F.arrow_udf("array<int>")
     def pick(lines: pa.Array) -> pa.Array:
         picked, counts = [np.zeros(0, np.int32)], np.zeros(len(lines), np.int64)
-        for i, hashes, _, k in _runs(lines, run):
-            windows = np.lib.stride_tricks.sliding_window_view(hashes, k)
-            at = np.unique(windows.argmin(1) + np.arange(len(windows)))
+        for i, hashes, _, k, start in _runs(lines, run):
+            windows = np.lib.stride_tricks.sliding_window_view(hashes, k)[start]
+            at = np.unique(windows.argmin(1) + start)
             picked.append(at)
-            counts[i] = len(at)
+            counts[i] += len(at)
         return lists(np.concatenate(picked).astype(np.int32), counts, pa.int32())
     return pick
 
@@ -55,10 +61,9 @@ def _runs_around(run: int, least_chars: int) -> Column:
     def around(lines: pa.Array, seeds: pa.Array) -> pa.Array:
         seeds, start, size, key = seeds.to_pylist(), [], [], []
         counts = np.zeros(len(lines), np.int64)
-        for i, hashes, chars, k in _runs(lines, run):
+        for i, hashes, chars, k, window in _runs(lines, run):
             seed = np.zeros(len(hashes) + 1, np.int64)
             seed[np.array(seeds[i]) + 1] = 1
-            window = np.arange(len(hashes) - k + 1)
             total = lambda x: np.cumsum(x)[window + k] - np.cumsum(x)[window]
             at = window[(total(seed) > 0) & (total(np.append(0, chars)) >= least_chars)]
             h = np.full(len(at), k, np.uint64)
@@ -67,7 +72,7 @@ def _runs_around(run: int, least_chars: int) -> Column:
             start.append(at)
             size.append(np.full(len(at), k))
             key.append(h.view(np.int64))
-            counts[i] = len(at)
+            counts[i] += len(at)
         join = lambda parts, kind: pa.array(np.concatenate([np.zeros(0, kind), *parts]).astype(kind))
         rows = pa.StructArray.from_arrays([join(start, np.int32), join(size, np.int32), join(key, np.int64)],
                                           names=["start", "lines", "hash"])
@@ -80,14 +85,14 @@ def repeated_lines(docs: DataFrame, run: int = RUN_LINES, least_chars: int = RUN
     """(doc, cut): the numbers of the lines to delete from each document that has any.
 
     Only lines that aren't blank count. A text of fewer lines than ``run`` is one
-    run, equal only to other whole texts. The first copy, by document id and
+    run, equal only to other whole texts unless it has over 50 words. The first copy, by document id and
     line, stays; a run that overlaps the copy that stays loses only the lines
     beyond it. Rows that share an id count as one document.
     """
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
     lines = stored(docs.select("doc", _lines(F.col("text")).alias("lines")), "lines")
     marks = (lines.withColumn("at", F.explode(_fingerprints(run)("lines")))
-             .select("doc", "at", F.col("lines")[F.col("at")]["hash"].alias("mark")))
+             .select("doc", "at", F.col("lines")[F.col("at")]["hash"].alias("mark")).distinct())
     repeated = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "repeated-fingerprints")
     seeds = marks.join(repeated, "mark", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("seeds"))
     runs = stored(lines.join(seeds, "doc")
