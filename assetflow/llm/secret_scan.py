@@ -24,8 +24,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 # name, operator, then a quoted literal or a bare word
-PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]{0,80})["']?[ \t]*(?::=|=>|=(?!=)|:(?!/))[ \t]*"""
-                  r"""(?:"([^"\n]{1,400})"|'([^'\n]{1,400})'|([\w+/.=$-]{1,400}))""", re.A)
+PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?!/))[ \t]*"""
+                  r"""(?:"([^"\n]+)"|'([^'\n]+)'|([\w+/.=$-]+))""", re.A)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 # How strongly a word in a name speaks for a secret.
@@ -55,9 +55,10 @@ def assigned_literals(text: str) -> set[tuple[int, int]]:
     if "=" not in text and ":" not in text:
         return set()
     constants: dict[str, tuple[int, int]] = {}
-    found = set()
-    for m in PAIR.finditer(text):
+    found, at = set(), 0
+    while m := PAIR.search(text, at):
         name, group = m[1], m.lastindex
+        at = m.start(group) if " " in m[group] else m.end()     # a quoted phrase may hold pairs itself
         span = m.span(group)
         if group == 4 and m[4] in constants:
             span = constants[m[4]]              # a name: go on to the literal it stands for
