@@ -9,6 +9,9 @@ links. A page without a rule of its own takes the decision of its group.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +68,12 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id
         F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"),
         own_rule(host, path, rules).alias("rule"), F.xxhash64(address).alias("own"),
         F.when(address.isNotNull(), F.xxhash64(usual_form(address))).alias("usual"),
-        F.array_compact(F.array(*[_target(F.col(html), kind) for kind in (CANONICAL, REFRESH)])).alias("targets")), "pages")
+        F.array_compact(F.array(*[_target(address, F.col(html), kind) for kind in (CANONICAL, REFRESH)])).alias("targets")),
+        "pages")
     known = rows.where("usual is not null")
     links = known.select("own", "usual").union(
-        known.select("usual", F.explode("targets").alias("t")).select("usual", F.xxhash64(usual_form(F.col("t")))))
+        known.select("usual", F.explode("targets").alias("t")).select("usual", _resolver()("t.page", "t.link").alias("t"))
+        .where(F.col("t").contains("://")).select("usual", F.xxhash64(usual_form(F.col("t")))))
     groups = components(links.toDF("a", "b"))
     verdict = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(v)) for rule, v in rules.items()], F.lit(None).cast("string"))
     judged = stored(rows.drop("targets").join(groups.toDF("usual", "alias_group"), "usual", "left")
@@ -80,7 +85,22 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id
         "page_id", "host", "path", "rule", F.coalesce("verdict", "inherited", F.lit("allow")).alias("verdict"), "alias_group")
 
 
-def _target(html: Column, pattern: str) -> Column:
-    """The absolute address that a page's tag points to, or null."""
+def _target(address: Column, html: Column, pattern: str) -> Column:
+    """A page's address and the link in its tag, or null."""
     found = F.regexp_extract(html, pattern, 1)
-    return F.when(found.contains("://"), found)
+    return F.when(found != "", F.struct(address.alias("page"), found.alias("link")))
+
+
+def _resolve(page: str, link: str) -> str | None:
+    try:
+        return urljoin(page, link)
+    except ValueError:          # no valid address
+        return None
+
+
+def _resolver() -> Column:
+    """The absolute address that a link on a page leads to."""
+    @F.arrow_udf("string")
+    def resolve(page: pa.Array, link: pa.Array) -> pa.Array:
+        return pa.array(map(_resolve, page.to_pylist(), link.to_pylist()), pa.string())
+    return resolve
