@@ -40,7 +40,8 @@ def _runs(lines: pa.Array, run: int):
         part = slice(off[i], off[i + 1])
         most, total = min(run, off[i + 1] - off[i]), np.append(0, np.cumsum(words[part]))
         for k in range(1, most + 1):
-            yield i, hashes[part], chars[part], k, np.flatnonzero((total[k:] - total[:-k] > LONG_WORDS) | (k == most))
+            if k == most or (total[k:] - total[:-k]).max() > LONG_WORDS:
+                yield i, hashes[part], chars[part], k, np.flatnonzero((total[k:] - total[:-k] > LONG_WORDS) | (k == most))
 
 
 def _fingerprints(run: int) -> Column:
