@@ -137,14 +137,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = COUNT_ROWS, d
     return docs.join(F.broadcast(sampled(labels, F.xxhash64(doc_id), most)), doc_id)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", fit_rows: int = FIT_ROWS) -> Model:
+def train(labelled: DataFrame, text: str = "text", label: str = "label", fit_rows: int = FIT_ROWS,
+          doc_id: str = "doc_id") -> Model:
     """Fit the model to rows with a label of 0 or 1; others are left out.
 
     Both labels must occur. A null text has no n-grams.
     """
     rows = stored(labelled.where(F.col(label).isin(0, 1))
                   .select(ngrams(F.col(text)).alias("grams"), F.col(label).cast("int").alias("label"),
-                          F.xxhash64(F.col(text)).alias("draw")), "labelled-ngrams")
+                          F.xxhash64(F.col(doc_id)).alias("draw")), "labelled-ngrams")
     total = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if set(total) != {0, 1}:
         raise ValueError("training rows must have both labels")
