@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from assetflow.llm.tables import lists, stored
-from assetflow.llm.words import _LOWER, mix, slices
+from assetflow.llm.words import _hash, mix, slices
 
 FEATURES = 1 << 18
 COUNT_ROWS = 50_000
@@ -54,13 +54,7 @@ def _ngrams(raw: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     end = np.minimum(np.append(np.flatnonzero(new), len(raw))[np.searchsorted(np.flatnonzero(new), start) + 1], len(raw))
     text = np.searchsorted(off, start, "right") - 1
-    # A token's hash: of up to its first 16 bytes in lower case, and its length up to 16.
-    size = np.minimum(end - start, 16)
-    word = size.astype(np.uint64)
-    for j in range(int(size.max())):
-        on = size > j
-        word[on] = word[on] * _STEP + _LOWER[raw[start[on] + j]].astype(np.uint64) + np.uint64(1)
-    word = mix(word)
+    word = _hash(raw, start, end)
     second = np.where(end - start > 1, kind[np.minimum(start + 1, len(raw) - 1)], 0)
     shape = (kind[start] * 512 + np.where(second == 2, 2, second > 4)).astype(np.uint64)
     shape[1:] += np.uint64(1 << 20) * (word[1:] == word[:-1])
