@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.llm import (decontaminate, line_dedup, near_dedup, nearest, passage_dedup, quality, secret_scan,
-                           sentencepiece_model, sharding, url_filter)
+                           sentencepiece_model, sharding, url_filter, vector_dedup)
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -102,3 +102,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def passages_repeated(spark: SparkSession, folder: str) -> DataFrame:
     """Every repeated passage to remove, with the document and place of the copy that stays."""
     return passage_dedup.repeated_passages(_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links to near duplicates of the same label, and which one stays."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
