@@ -35,8 +35,9 @@ def price_orders(orders: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def apply_cash(cash: DataFrame, priced: DataFrame) -> DataFrame:
     """cash -= Σ quantity × price per user over accepted orders; users with
-    orders and no cash row start from 0. Zero quantities change nothing."""
-    spend = (priced.where(F.col("reason").isNull() & (F.col("quantity") != 0))
+    orders and no cash row start from 0, and so does a null balance. An order for
+    0 is accepted like any other."""
+    spend = (priced.where(F.col("reason").isNull())
              .groupBy("uid")
              .agg(F.sum((F.col("quantity") * F.col("price")).cast(MONEY)).alias("__spend")))
     j = cash.select("uid", "cash_value", F.lit(True).alias("__had")).join(spend, "uid", "full")
@@ -47,8 +48,9 @@ def apply_cash(cash: DataFrame, priced: DataFrame) -> DataFrame:
 
 def apply_holdings(holdings: DataFrame, priced: DataFrame) -> DataFrame:
     """quantity += Σ accepted order quantities per (uid, stock_id); new pairs
-    start from 0. Rows reaching 0 stay; short positions are kept."""
-    moved = (priced.where(F.col("reason").isNull() & (F.col("quantity") != 0))
+    and null quantities start from 0, even when all orders are for 0. Rows reaching
+    0 stay; short positions are kept."""
+    moved = (priced.where(F.col("reason").isNull())
              .groupBy("uid", "stock_id")
              .agg(F.sum(F.col("quantity").cast(MONEY)).alias("__q")))
     j = holdings.select("uid", "stock_id", "quantity").join(moved, ["uid", "stock_id"], "full")

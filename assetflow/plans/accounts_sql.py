@@ -39,7 +39,7 @@ checked AS (
          CASE WHEN q.stock_id IS NULL THEN 'no_quote' WHEN q.price IS NULL THEN 'null_price'
               WHEN o.quantity IS NULL THEN 'null_quantity' END AS reason
   FROM o LEFT JOIN stock_quotes q ON q.stock_id = o.stock_id),
-ok AS (SELECT * FROM checked WHERE reason IS NULL AND quantity <> 0)"""
+ok AS (SELECT * FROM checked WHERE reason IS NULL)"""
 
 TRADE_REJECTS_SQL = f"""
 WITH {_ORDERS}
