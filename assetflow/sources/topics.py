@@ -82,19 +82,48 @@ def decode(wire: DataFrame, topic: str) -> DataFrame:
     return out.select(*table.key_names, *table.value_names, "is_delete", "seq", "ts")
 
 
+def _any_valid(kdoc: Column, vdoc: Column) -> Column:
+    """Whether the record's own decoder accepts it (false for an unknown topic)."""
+    cases = F
+    for topic, table in TABLES.items():
+        cases = cases.when(F.col("topic") == topic, _valid(table, kdoc, vdoc, F.col("value")))
+    return cases.otherwise(F.lit(False))
+
+
 def malformed(records: DataFrame) -> DataFrame:
     """Distinct topic records that no decoder accepts (unknown topics too)."""
-    kdoc, vdoc = J.parse(F.col("key")), J.parse(F.col("value"))
-    rec = distinct_records(records)
-    cases = None
-    for topic, table in TABLES.items():
-        cond = F.col("topic") == topic
-        ok = _valid(table, kdoc, vdoc, F.col("value"))
-        cases = F.when(cond, ok) if cases is None else cases.when(cond, ok)
-    return rec.where(~cases.otherwise(F.lit(False))).select(
+    return rejected(distinct_records(records))
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """The records that no decoder accepts, as they are."""
+    return records.where(~_any_valid(J.parse(F.col("key")), J.parse(F.col("value")))).select(
         "topic", "partition", "offset", "key", "value", "timestamp")
 
 
+# The field of each table's rows that holds its number.
+AMOUNTS = {CASH: "cash_value", POSITION: "quantity", QUOTE: "price", INOUT: "inout_value"}
+
+
+def changes(records: DataFrame) -> DataFrame:
+    """Valid records of all topics in one shape, row by row, for streams: topic,
+    record (the key as text), uid, stock_id, id, amount, is_delete, seq and the
+    record's own ``timestamp``, which may fall as ``seq`` rises."""
+    key, doc = F.col("__k"), F.col("__v")
+    parsed = records.withColumns({"__k": J.parse(F.col("key")), "__v": J.parse(F.col("value"))})
+    amount, ledger = F, F.col("topic") == INOUT
+    for topic, name in AMOUNTS.items():
+        amount = amount.when(F.col("topic") == topic, J.get(doc, name, "double"))
+    uid = F.when(ledger, J.get(doc, "uid", "bigint")).otherwise(J.get(key, "uid", "bigint"))
+    stock, entry = J.get(key, "stock_id", "string"), F.when(ledger, J.get(key, "id", "bigint"))
+    # Asking for the time keeps this filter above a watermark, which all records move on.
+    typed = parsed.where(F.when(F.col("timestamp").isNotNull(), _any_valid(key, doc))).select(
+        "topic", uid.alias("uid"), stock.alias("stock_id"), entry.alias("id"), amount.alias("amount"),
+        F.col("value").isNull().alias("is_delete"), F.col("offset").cast("long").alias("seq"), "timestamp")
+    owner = F.when(ledger, F.col("id")).otherwise(F.col("uid")).cast("string")
+    return typed.withColumn("record", F.concat_ws("|", owner, "stock_id"))
+
+
 def topic_logs(records: DataFrame) -> dict[str, DataFrame]:
     """The four decoded changelogs of a topic-record table, keyed by topic."""
     wire = as_wire(distinct_records(records))
