@@ -26,7 +26,7 @@ from assetflow.operators.trend import trend_series
 from assetflow.operators.valuation import user_asset_updates, user_profit_updates, valued_changes
 from assetflow.plans import inputs
 from assetflow.schemas import CASH, INOUT, POSITION, QUOTE
-from assetflow.sinks.versioned import VersionedStore, merge_upserts, new_log_rows
+from assetflow.sinks.versioned import Merge, VersionedStore, merge_upserts, new_log_rows
 from assetflow.sources import topics as topic_src
 
 REJECTED = "malformed_records"
@@ -100,12 +100,11 @@ def _publish_keyed(store: VersionedStore, table_name: str, topic_name: str, log:
     The changelog is persisted so both sinks come from one computation."""
     log = log.persist()
     wire = encode_upserts(log, keys, values)
-    table = merge_upserts(store.read_table(table_name), log, keys, values)
     topic = new_log_rows(store.read_topic(topic_name), wire, ["key", "seq"])
     topics = {topic_name: topic}
     if rejected is not None:
         topics[REJECTED] = new_log_rows(store.read_topic(REJECTED), rejected, topic_src.RECORD_IDENTITY)
-    store.publish(tables={table_name: table}, topics=topics)
+    store.publish(merges={table_name: Merge(log, keys, values)}, topics=topics)
     log.unpersist()
 
 

@@ -5,6 +5,9 @@ numbered versions:
 
 * every table written in version N goes to ``<root>/<table>/v=N`` (a whole
   snapshot); every topic gets an append segment ``<root>/<topic>/v=N``;
+* a keyed table is split by a hash of its keys, and a version holds only the parts
+  that its changes fall into, so a merge costs what it touches. It is split anew
+  when its parts have grown ``REGROWN`` times too large;
 * after all data files are written, one commit row (version, tables, topics,
   source id) is appended to ``<root>/commits``. A reader takes, per name, the
   greatest committed version, so it sees a version whole or not at all, and
@@ -18,6 +21,8 @@ already committed. One writer per store is assumed.
 from __future__ import annotations
 
 import datetime as _dt
+import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +36,21 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("topics", T.ArrayType(T.StringType()), False),
     T.StructField("source_id", T.StringType(), True),
     T.StructField("committed_at", T.TimestampType(), False),
+    # Per keyed table: a JSON object with its number of parts, those written and its schema.
+    T.StructField("merged", T.MapType(T.StringType(), T.StringType()), True),
 ])
 
+PART_ROWS = 100_000     # rows that a part of a keyed table should have
+REGROWN = 4             # how far parts may outgrow that
+
+
+@dataclass(frozen=True)
+class Merge:
+    """Changes (key columns, ``values``, is_delete, seq) to merge into a keyed table."""
+    log: DataFrame
+    keys: list[str]
+    values: list[str]
+
 
 class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -56,13 +74,48 @@ class VersionedStore:
         vs = [c.version for c in self._commits() if name in c.tables]
         return max(vs) if vs else None
 
+    def _parts_of(self, name: str) -> tuple[dict[int, int], int, str] | None:
+        """A keyed table's parts with the version that each was last written in,
+        their number and the schema."""
+        latest, parts, schema = {}, 0, None
+        for c in sorted(self._commits(), key=lambda c: c.version):
+            entry = (c.merged or {}).get(name)
+            if entry:
+                entry = json.loads(entry)
+                if entry["parts"] != parts:
+                    latest, parts = {}, entry["parts"]
+                latest |= dict.fromkeys(entry["written"], c.version)
+                schema = entry["schema"]
+        return (latest, parts, schema) if schema else None
+
+    def _read_parts(self, name: str, only: list[int] | None = None) -> DataFrame | None:
+        """The keyed table, or some of its parts, in one scan pruned to the current files."""
+        found = self._parts_of(name)
+        if not found:
+            return None
+        latest, _, schema = found
+        current = {}
+        for part, version in latest.items():
+            if only is None or part in only:
+                current.setdefault(version, []).append(part)
+        schema = T.StructType.fromJson(json.loads(schema))
+        if not current:
+            return self.spark.createDataFrame([], schema)
+        folder = f"{self.root}/{name}"
+        rows = (self.spark.read.schema(T.StructType(schema.fields + [T.StructField("v", T.LongType()), T.StructField("part", T.IntegerType())]))
+                .option("basePath", folder).parquet(*[f"{folder}/v={v}" for v in sorted(current)]))
+        is_current = F.lit(False)
+        for version, parts in current.items():
+            is_current |= (F.col("v") == version) & F.col("part").isin(parts)
+        return rows.where(is_current).select(schema.fieldNames())
+
     def segments_of(self, topic: str) -> list[int]:
         return sorted(c.version for c in self._commits() if topic in c.topics)
 
     # ---- readers -------------------------------------------------------------
     def read_table(self, name: str) -> DataFrame | None:
         v = self.version_of(name)
-        return None if v is None else self.spark.read.parquet(f"{self.root}/{name}/v={v}")
+        return self._read_parts(name) if v is None else self.spark.read.parquet(f"{self.root}/{name}/v={v}")
 
     def read_topic(self, topic: str) -> DataFrame | None:
         segs = self.segments_of(topic)
@@ -72,9 +125,10 @@ class VersionedStore:
 
     # ---- writer --------------------------------------------------------------
     def publish(self, tables: dict[str, DataFrame] | None = None,
-                topics: dict[str, DataFrame] | None = None, source_id: str | None = None) -> int:
-        """Write the tables (snapshots) and topic segments, then commit them
-        as one version. Returns the committed version."""
+                topics: dict[str, DataFrame] | None = None, source_id: str | None = None,
+                merges: dict[str, Merge] | None = None) -> int:
+        """Write the tables (snapshots), topic segments and the touched parts of
+        keyed tables, then commit them as one version. Returns that version."""
         if source_id is not None:
             done = self.committed(source_id)
             if done is not None:
@@ -86,12 +140,30 @@ class VersionedStore:
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
         for name, df in topics.items():
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
+        merged = {name: self._merge(name, merge, version) for name, merge in (merges or {}).items()}
         row = (version, list(tables), list(topics), source_id,
-               _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+               _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), merged)
         (self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/commits"))
         return version
 
+    def _merge(self, name: str, merge: Merge, version: int) -> str:
+        """Write the parts that a merge touches; returns their entry for the commit."""
+        found = self._parts_of(name)
+        size = (self._read_parts(name) if found else merge.log).count()
+        wanted = max(-(-size // PART_ROWS), 1)
+        parts = found[1] if found and wanted <= REGROWN * found[1] else wanted
+        part = F.pmod(F.xxhash64(*merge.keys), F.lit(parts)).cast("int")
+        if found and parts == found[1]:
+            written = [r.part for r in merge.log.select(part.alias("part")).distinct().collect()]
+            current = self._read_parts(name, written)
+        else:
+            written, current = list(range(parts)), self._read_parts(name)
+        rows = merge_upserts(current, merge.log, merge.keys, merge.values)
+        (rows.withColumn("part", part).repartition("part").write.mode("overwrite").partitionBy("part")
+         .parquet(f"{self.root}/{name}/v={version}"))
+        return json.dumps({"parts": parts, "written": written, "schema": rows.schema.json()})
+
 
 def merge_upserts(current: DataFrame | None, log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Merge a changelog into a keyed table: per key the winning change (a
