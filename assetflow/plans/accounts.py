@@ -109,8 +109,12 @@ def profit_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def asset_trend_range(spark: SparkSession, base: str) -> DataFrame:
-    return trend_range(_requests(spark, base, "asset_trend"), jobs.asset_trend_job(spark, base), "asset")
+    """The points that each asset trend request asks for."""
+    trend = jobs.asset_trend_store(spark, base).read_table("user_asset_snapshot")
+    return trend_range(_requests(spark, base, "asset_trend"), trend, "asset")
 
 
 def profit_trend_range(spark: SparkSession, base: str) -> DataFrame:
-    return trend_range(_requests(spark, base, "profit_trend"), jobs.profit_trend_job(spark, base), "profit")
+    """The points that each profit trend request asks for."""
+    trend = jobs.profit_trend_store(spark, base).read_table("user_profit_snapshot")
+    return trend_range(_requests(spark, base, "profit_trend"), trend, "profit")

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from assetflow.operators import windows as W
 from assetflow.operators.changelog import encode_upserts
-from assetflow.operators.trend import trend_series
+from assetflow.operators.trend import day_of, trend_series
 from assetflow.operators.valuation import user_asset_updates, user_profit_updates, valued_changes
 from assetflow.plans import inputs
 from assetflow.schemas import CASH, INOUT, POSITION, QUOTE
@@ -135,7 +135,7 @@ def run_trend_job(spark: SparkSession, changelog: DataFrame, until, root: str, t
     store = VersionedStore(spark, root)
     points = series.withColumn("is_delete", F.lit(False)).withColumn("seq", F.lit(0).cast("long"))
     merged = merge_upserts(store.read_table(table_name), points, ["uid", "ts"], [out])
-    store.publish(tables={table_name: merged})
+    store.publish(tables={table_name: merged.withColumn("day", day_of(F.col("ts")))}, folders={table_name: "day"})
     return store
 
 
@@ -164,19 +164,29 @@ def user_profit_job(spark: SparkSession, base: str) -> DataFrame:
     return profit_store(spark, base).read_table("user_profit").select("uid", "profit_value")
 
 
-def asset_trend_job(spark: SparkSession, base: str) -> DataFrame:
-    """user_asset_snapshot: every throttled asset change plus minute heartbeats."""
+def asset_trend_store(spark: SparkSession, base: str) -> VersionedStore:
+    """Run the asset trend job; its table has a folder per day."""
     until = inputs.until_of(inputs.topic_records(spark, base))
     log = decode_published(asset_store(spark, base).read_topic("asset_changelog"), ASSET_WIRE_SCHEMA)
     store = run_trend_job(spark, log, until, inputs.sink_root(spark, base, "asset_trend_job"),
                           "user_asset_snapshot", "total_value", "asset", W.ASSET_THROTTLE_S)
-    return store.read_table("user_asset_snapshot").select("uid", "ts", "asset")
+    return store
 
 
-def profit_trend_job(spark: SparkSession, base: str) -> DataFrame:
-    """user_profit_snapshot: every throttled profit change plus minute heartbeats."""
+def asset_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    """user_asset_snapshot: every throttled asset change plus minute heartbeats."""
+    return asset_trend_store(spark, base).read_table("user_asset_snapshot").select("uid", "ts", "asset")
+
+
+def profit_trend_store(spark: SparkSession, base: str) -> VersionedStore:
+    """Run the profit trend job; its table has a folder per day."""
     until = inputs.until_of(inputs.topic_records(spark, base))
     log = decode_published(profit_store(spark, base).read_topic("profit_changelog"), PROFIT_WIRE_SCHEMA)
     store = run_trend_job(spark, log, until, inputs.sink_root(spark, base, "profit_trend_job"),
                           "user_profit_snapshot", "profit_value", "profit", W.PROFIT_THROTTLE_S)
-    return store.read_table("user_profit_snapshot").select("uid", "ts", "profit")
+    return store
+
+
+def profit_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    """user_profit_snapshot: every throttled profit change plus minute heartbeats."""
+    return profit_trend_store(spark, base).read_table("user_profit_snapshot").select("uid", "ts", "profit")

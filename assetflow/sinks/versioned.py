@@ -41,6 +41,7 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 PART_ROWS = 100_000     # rows that a part of a keyed table should have
+FOLDER_FILES = 8        # files at most in each folder of a table that is split by a column
 REGROWN = 4             # how far parts may outgrow that
 
 
@@ -126,9 +127,10 @@ class VersionedStore:
     # ---- writer --------------------------------------------------------------
     def publish(self, tables: dict[str, DataFrame] | None = None,
                 topics: dict[str, DataFrame] | None = None, source_id: str | None = None,
-                merges: dict[str, Merge] | None = None) -> int:
+                merges: dict[str, Merge] | None = None, folders: dict[str, str] | None = None) -> int:
         """Write the tables (snapshots), topic segments and the touched parts of
-        keyed tables, then commit them as one version. Returns that version."""
+        keyed tables, then commit them as one version. Returns that version.
+        ``folders`` names the column by whose values a table is split into folders."""
         if source_id is not None:
             done = self.committed(source_id)
             if done is not None:
@@ -137,7 +139,9 @@ class VersionedStore:
         commits = self._commits()
         version = (max(c.version for c in commits) if commits else 0) + 1
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
+            by = (folders or {}).get(name)
+            writer = df.repartition(by, F.pmod(F.xxhash64(*df.columns[:1]), F.lit(FOLDER_FILES))).write.partitionBy(by) if by else df.write
+            writer.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
         for name, df in topics.items():
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
         merged = {name: self._merge(name, merge, version) for name, merge in (merges or {}).items()}
