@@ -247,3 +247,28 @@ def mark_to_market_history(position_log: DataFrame, quote_log: DataFrame, bucket
         (F.col("from_ts") < F.col("q_ts")) & (F.col("to_ts").isNull() | (F.col("q_ts") <= F.col("to_ts"))))
     return j.select("uid", "stock_id", F.col("q_ts").alias("ts"), "quote_seq", "quantity", "price",
                     (F.coalesce(F.col("quantity"), F.lit(0.0)) * F.col("price")).alias("position_value"))
+
+
+def market_changes(cash_log: DataFrame, position_log: DataFrame, quote_log: DataFrame) -> DataFrame:
+    """Each user's value (total_value) at every change of cash, of a quoted holding or
+    of the price of a stock then held; ``seq`` numbers a user's changes.
+
+    A change adds its difference to the user's running sum: a new price the quantity
+    held times the rise, a new quantity its rise times the price. Changes of one moment
+    are added up first, so no total is recomputed and no user's rows must meet in one task.
+    """
+    quotes = usable_quotes(quote_log)
+    rises = running(quotes, ["stock_id"], [F.col("ts"), F.col("seq")], [Agg("__old", "last", F.col("price"), inclusive=False)],
+                    chunk=_time_chunk(quotes)).withColumn("price", F.col("price") - F.coalesce("__old", F.lit(0.0)))
+    revalued = mark_to_market_history(position_log, rises).select("uid", "ts", F.col("position_value").alias("rise"))
+    held = F.when(F.col("is_delete"), F.lit(0.0)).otherwise(F.coalesce("quantity", F.lit(0.0)))
+    moved = _deltas(position_log, ["uid", "stock_id"], [F.col("ts"), F.col("seq")], held)
+    moved = price_positions(moved.withColumn("quantity", F.col("__delta").cast("double"))
+                            .select("uid", "stock_id", "quantity", "is_delete", "seq", "ts"), quote_log)[0]
+    money = F.when(F.col("is_delete"), F.lit(0.0)).otherwise(F.coalesce("cash_value", F.lit(0.0)))
+    cash = _deltas(cash_log, ["uid"], [F.col("ts"), F.col("seq")], money).select("uid", "ts", F.col("__delta").cast("double").alias("rise"))
+    rises = cash.unionByName(revalued).unionByName(moved.select("uid", "ts", F.col("position_value").alias("rise")))
+    moments = rises.groupBy("uid", "ts").agg(F.sum(F.col("rise").cast(MONEY)).alias("__rise"))
+    out = running(moments, ["uid"], [F.col("ts")], [Agg("__total", "sum", F.col("__rise")), Agg("seq", "sum", F.lit(1).cast("long"))],
+                  chunk=_time_chunk(moments))
+    return out.select("uid", F.col("__total").cast("double").alias("total_value"), F.col("seq").cast("long").alias("seq"), "ts")
