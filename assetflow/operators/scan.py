@@ -16,6 +16,7 @@ Supported aggregates are monoids: ``sum``, ``max``, ``min`` and ``last``
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -119,9 +120,16 @@ def chunk_by_width(value: Column, origin: int, width: int) -> Column:
 
 
 def chunk_by_bounds(value: Column, bounds: list[int]) -> Column:
-    """Chunk id: how many of ``bounds`` are at or below ``value``."""
-    at_or_below = F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= value)
-    return F.size(at_or_below).cast("long")
+    """Chunk id: how many of ``bounds`` (in order) are at or below ``value``.
+
+    Looks through every step-th bound first and then within that step, so the work per
+    row grows with the square root of the number of chunks.
+    """
+    step = max(math.isqrt(len(bounds)), 1)
+    at_or_below = lambda found: F.size(F.filter(found, lambda b: b <= value))
+    all_bounds = F.array(*[F.lit(b) for b in bounds])
+    steps = at_or_below(F.array(*[F.lit(b) for b in bounds[step - 1::step]]))
+    return (steps * step + at_or_below(F.slice(all_bounds, steps * step + 1, step))).cast("long")
 
 
 # Session settings holding the chunk bounds that ``configure_chunking`` derives
@@ -129,14 +137,13 @@ def chunk_by_bounds(value: Column, bounds: list[int]) -> Column:
 TIME_BOUNDS_CONF = "assetflow.scan.timeBounds"
 OFFSET_BOUNDS_CONF = "assetflow.scan.offsetBounds"
 ROWS_CONF = "assetflow.scan.rowsPerChunk"
-MOST_CHUNKS = 256
 
 
 def configure_chunking(records: DataFrame, ts: str = "timestamp", offset: str | None = "offset",
                        rows_per_chunk: int | None = None) -> None:
     """Choose time and offset bounds from one pass of statistics over the raw
-    input, so that each chunk holds about ``rows_per_chunk`` of its rows (more
-    when that would take over ``MOST_CHUNKS`` chunks).
+    input, so that each chunk holds about ``rows_per_chunk`` of its rows,
+    however many chunks that takes.
 
     Bounds are quantiles, so a burst or a single wrong clock doesn't put most
     rows into one chunk. An input of one chunk needs no bounds.
@@ -145,14 +152,14 @@ def configure_chunking(records: DataFrame, ts: str = "timestamp", offset: str |
     rows_per_chunk = rows_per_chunk or _conf_rows_per_chunk(records)
     spark.conf.unset(TIME_BOUNDS_CONF)
     spark.conf.unset(OFFSET_BOUNDS_CONF)
-    chunks = min(-(-records.count() // rows_per_chunk), MOST_CHUNKS)
+    chunks = -(-records.count() // rows_per_chunk)
     if chunks < 2:
         return
     shares = [i / chunks for i in range(1, chunks)]
     values = {TIME_BOUNDS_CONF: F.unix_micros(F.col(ts).cast("timestamp"))}
     if offset:
         values[OFFSET_BOUNDS_CONF] = F.col(offset).cast("long")
-    found = records.agg(*[F.percentile_approx(v, shares).alias(name) for name, v in values.items()]).first()
+    found = records.agg(*[F.percentile_approx(v, shares, max(10_000, 20 * chunks)).alias(name) for name, v in values.items()]).first()
     for name in values:
         if found[name]:
             spark.conf.set(name, ",".join(str(b) for b in sorted(set(found[name]))))

@@ -43,7 +43,7 @@ def trade_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def apply_trades_asof_cash(spark: SparkSession, base: str) -> DataFrame:
     records = inputs.topic_records(spark, base)
-    quotes = topic_src.decode(topic_src.as_wire(topic_src.distinct_records(records)), QUOTE)
+    quotes = topic_src.decode(topic_src.as_wire(records), QUOTE)
     priced = A.price_orders_asof(_t(spark, base, "trade_orders"), quotes)
     return A.apply_cash(_t(spark, base, "cash_balances"), priced)
 

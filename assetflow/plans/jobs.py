@@ -121,7 +121,7 @@ def run_asset_job(spark: SparkSession, logs: dict[str, DataFrame], root: str,
 def run_profit_job(spark: SparkSession, records: DataFrame, asset_store: VersionedStore, root: str,
                    sizes: WindowSizes = DEFAULT_SIZES) -> VersionedStore:
     asset_log = decode_published(asset_store.read_topic("asset_changelog"), ASSET_WIRE_SCHEMA)
-    inout = topic_src.decode(topic_src.as_wire(topic_src.distinct_records(records)), INOUT)
+    inout = topic_src.decode(topic_src.as_wire(records), INOUT)
     log = profit_changelog(asset_log, inout, sizes)
     store = VersionedStore(spark, root)
     _publish_keyed(store, "user_profit", "profit_changelog", log, ["uid"], ["profit_value"])

@@ -61,13 +61,18 @@ def _valid(table: SourceTable, kdoc: Column, vdoc: Column, value: Column) -> Col
     return F.coalesce(key_ok, F.lit(False)) & (value.isNull() | row_ok)
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    """Add the parsed key and value, ``__k`` and ``__v``. A generator makes them, as
+    checks on its output stay above it; on plain columns each check would parse anew."""
+    docs = F.struct(J.parse(F.col("key")).alias("__k"), J.parse(F.col("value")).alias("__v"))
+    return records.select("*", F.inline(F.array(docs)))
+
+
 def decode(wire: DataFrame, topic: str) -> DataFrame:
-    """Typed changelog of one topic from wire rows (topic, key, value, seq, ts)."""
+    """Typed changelog of one topic from wire rows (topic, key, value, seq, ts).
+    A redelivered copy repeats the ``seq`` of its key and is dropped on the way."""
     table = TABLES[topic]
-    kdoc, vdoc = J.parse(F.col("key")), J.parse(F.col("value"))
-    parsed = (wire.where(F.col("topic") == topic)
-              .select("key", "value", "seq", "ts")
-              .withColumns({"__k": kdoc, "__v": vdoc}))
+    parsed = _parsed(wire.where(F.col("topic") == topic).select("key", "value", "seq", "ts"))
     valid = parsed.where(_valid(table, F.col("__k"), F.col("__v"), F.col("value")))
     is_delete = F.col("value").isNull()
     typed = valid.select(
@@ -78,8 +83,8 @@ def decode(wire: DataFrame, topic: str) -> DataFrame:
         F.col("ts").cast("timestamp").alias("raw_ts"))
     chunk = offset_chunk(typed, F.col("seq"))
     out = running(typed, table.key_names, [F.col("seq").asc()],
-                  [Agg("ts", "max", F.col("raw_ts"))], chunk=chunk)
-    return out.select(*table.key_names, *table.value_names, "is_delete", "seq", "ts")
+                  [Agg("ts", "max", F.col("raw_ts")), Agg("__before", "max", F.col("seq"), inclusive=False)], chunk=chunk)
+    return out.where("__before is null or __before < seq").select(*table.key_names, *table.value_names, "is_delete", "seq", "ts")
 
 
 def _any_valid(kdoc: Column, vdoc: Column) -> Column:
@@ -92,12 +97,12 @@ def _any_valid(kdoc: Column, vdoc: Column) -> Column:
 
 def malformed(records: DataFrame) -> DataFrame:
     """Distinct topic records that no decoder accepts (unknown topics too)."""
-    return rejected(distinct_records(records))
+    return distinct_records(rejected(records))
 
 
 def rejected(records: DataFrame) -> DataFrame:
     """The records that no decoder accepts, as they are."""
-    return records.where(~_any_valid(J.parse(F.col("key")), J.parse(F.col("value")))).select(
+    return _parsed(records).where(~_any_valid(F.col("__k"), F.col("__v"))).select(
         "topic", "partition", "offset", "key", "value", "timestamp")
 
 
@@ -110,7 +115,7 @@ def changes(records: DataFrame) -> DataFrame:
     record (the key as text), uid, stock_id, id, amount, is_delete, seq and the
     record's own ``timestamp``, which may fall as ``seq`` rises."""
     key, doc = F.col("__k"), F.col("__v")
-    parsed = records.withColumns({"__k": J.parse(F.col("key")), "__v": J.parse(F.col("value"))})
+    parsed = _parsed(records)
     amount, ledger = F, F.col("topic") == INOUT
     for topic, name in AMOUNTS.items():
         amount = amount.when(F.col("topic") == topic, J.get(doc, name, "double"))
@@ -126,21 +131,21 @@ def changes(records: DataFrame) -> DataFrame:
 
 def topic_logs(records: DataFrame) -> dict[str, DataFrame]:
     """The four decoded changelogs of a topic-record table, keyed by topic."""
-    wire = as_wire(distinct_records(records))
+    wire = as_wire(records)
     return {t: decode(wire, t) for t in (CASH, POSITION, QUOTE, INOUT)}
 
 
 def cash_log(records: DataFrame) -> DataFrame:
-    return decode(as_wire(distinct_records(records)), CASH)
+    return decode(as_wire(records), CASH)
 
 
 def position_log(records: DataFrame) -> DataFrame:
-    return decode(as_wire(distinct_records(records)), POSITION)
+    return decode(as_wire(records), POSITION)
 
 
 def quote_log(records: DataFrame) -> DataFrame:
-    return decode(as_wire(distinct_records(records)), QUOTE)
+    return decode(as_wire(records), QUOTE)
 
 
 def inout_log(records: DataFrame) -> DataFrame:
-    return decode(as_wire(distinct_records(records)), INOUT)
+    return decode(as_wire(records), INOUT)

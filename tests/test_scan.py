@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from assetflow.operators.scan import Agg, chunk_by_width, running
+from assetflow.operators.scan import Agg, chunk_by_bounds, chunk_by_width, running
 
 
 def test_chunked_equals_whole(spark):
@@ -34,3 +34,11 @@ def test_chunked_equals_whole(spark):
         for col in ["mx", "mn", "l", "lx"]:
             assert a[s][col] == b[s][col], (s, col)
         assert abs(a[s]["s"] - b[s]["s"]) < 1e-9 and abs(a[s]["s"] - c[s]["s2"]) < 1e-9
+
+
+def test_chunks_by_bounds_are_counted_right(spark):
+    rnd = random.Random(3)
+    for n in (1, 2, 3, 10, 700):
+        bounds = sorted(rnd.sample(range(5000), n))
+        got = spark.range(-5, 5005, 7).select("id", chunk_by_bounds(F.col("id"), bounds).alias("c")).collect()
+        assert all(r.c == sum(b <= r.id for b in bounds) for r in got)
