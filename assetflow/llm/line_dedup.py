@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assetflow.llm.tables import free_name, lists, stored
+from assetflow.llm.tables import free_name, lists, split_by_ids, stored
 from assetflow.llm.words import mix
 
 RUN_LINES = 3
@@ -95,8 +95,8 @@ def repeated_lines(docs: DataFrame, run: int = RUN_LINES, least_chars: int = RUN
     marks = (lines.withColumn("at", F.explode(_fingerprints(run)("lines")))
              .select("doc", "at", F.col("lines")[F.col("at")]["hash"].alias("mark")).distinct())
     repeated = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "repeated-fingerprints")
-    seeds = marks.join(repeated, "mark", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("seeds"))
-    runs = stored(lines.join(seeds, "doc")
+    seeds = stored(marks.join(repeated, "mark", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("seeds")), "seeds")
+    runs = stored(split_by_ids(lines, "doc", seeds)[0].join(seeds, "doc")
                   .select("doc", F.explode(_runs_around(run, least_chars)("lines", "seeds")).alias("r"))
                   .select("doc", "r.*").distinct(), "runs")
     first = stored(runs.groupBy("hash").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
@@ -118,7 +118,8 @@ def dedup_lines(docs: DataFrame, run: int = RUN_LINES, least_chars: int = RUN_CH
     """
     cut = free_name(docs, "cut")
     found = repeated_lines(docs, run, least_chars, doc_id, text).toDF(doc_id, cut)
-    out = docs.join(stored(found, "repeated-lines"), doc_id, "left")
+    found = stored(found, "repeated-lines")
+    touched, others = split_by_ids(docs, doc_id, found)
     start = F.struct(F.lit(0).alias("n"), F.array().cast("array<string>").alias("kept"))
 
     def step(state: Column, line: Column) -> Column:
@@ -131,4 +132,5 @@ def dedup_lines(docs: DataFrame, run: int = RUN_LINES, least_chars: int = RUN_CH
     columns = {text: F.when(F.col(cut).isNotNull(), kept).otherwise(F.col(text))}
     if removed:
         columns[removed] = F.coalesce(F.size(cut), F.lit(0))
-    return out.withColumns(columns).drop(cut)
+        others = others.withColumn(removed, F.lit(0))
+    return touched.join(found, doc_id, "left").withColumns(columns).select(others.columns).unionByName(others)

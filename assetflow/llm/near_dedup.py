@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from assetflow.llm.components import linked_groups
-from assetflow.llm.tables import lists, one_row_per_id, stored
+from assetflow.llm.tables import lists, one_row_per_id, split_by_ids, stored
 from assetflow.llm.words import Words, batch_words, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -132,8 +132,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, bands: int =
                .select("item", F.explode("bands").alias("bucket")))
     shared = buckets.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low != high")
     members = stored(buckets.join(shared.select("bucket"), "bucket", "left_semi").distinct(), "candidates")
-    items = members.select("item").distinct()
-    sets = stored(docs.join(items, docs["id"] == items["item"]).select("item", bag_of("text").alias("elements")), "bags")
+    items = stored(members.select("item").distinct(), "candidate-items")
+    sets = stored(split_by_ids(docs.withColumnRenamed("id", "item"), "item", items)[0].join(items, "item").select("item", bag_of("text").alias("elements")), "bags")
     groups = linked_groups(members, sets, threshold)
     classes = stored(texts.join(groups, "item", "left")
                      .select("k1", "k2", F.coalesce("group", "item").alias("group_id")), "classes")
@@ -147,4 +147,5 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) ->
     """Keep one document of each group, with all its columns. Rows without an id stay."""
     extra = stored(near_duplicates(docs, doc_id=doc_id, **options).where("not kept")
                    .select(F.col("doc_id").alias(doc_id)), "removed")
-    return one_row_per_id(docs.join(extra, doc_id, "left_anti").select(docs.columns), doc_id)
+    touched, others = split_by_ids(docs, doc_id, extra)
+    return one_row_per_id(touched.join(extra, doc_id, "left_anti").select(docs.columns).unionByName(others), doc_id)

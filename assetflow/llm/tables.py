@@ -32,6 +32,34 @@ def one_row_per_id(df: DataFrame, key: str) -> DataFrame:
         df.join(repeated, key, "left_semi").dropDuplicates([key]).select(df.columns))
 
 
+MOST_BITS = 1 << 27     # 16 MB, for about 11 million ids; more ids only let more rows through
+BITS_PER_ID, HASHES = 12, 4
+
+
+def split_by_ids(rows: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``key`` may be among that of ``ids``, all other rows).
+
+    The first hold every row that is, and a few that aren't, so that only they need
+    to be shuffled for a join with ``ids``. A Bloom filter tells them apart; its size
+    is bounded, whatever the number of ids.
+    """
+    spark = rows.sparkSession
+    bits = min(max(1 << (BITS_PER_ID * ids.count()).bit_length(), 1 << 12), MOST_BITS)
+    places = [F.pmod(F.xxhash64(F.lit(i), F.col(key)), F.lit(bits)) for i in range(HASHES)]
+    found = (ids.select(F.explode(F.array(*places)).alias("place")).groupBy((F.col("place") / 64).cast("long").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow())
+    table = np.zeros(bits // 64, np.int64)
+    table[np.asarray(found["word"])] = np.asarray(found["bits"])
+    shared = spark.sparkContext.broadcast(table.view(np.uint64))
+
+    @F.arrow_udf("boolean")
+    def may_hold(*places: pa.Array) -> pa.Array:
+        at = np.array([np.asarray(p) for p in places], np.uint64)
+        return pa.array(((shared.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1)).all(0))
+
+    return rows.where(may_hold(*places)), rows.where(~may_hold(*places))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or the first of ``name_``, ``name__``, … that no column has."""
     taken = {c.lower() for c in df.columns}
