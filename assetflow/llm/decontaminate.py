@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assetflow.llm.tables import free_name, lists, stored
+from assetflow.llm.tables import free_name, lists, require_free, stored
 from assetflow.llm.words import Words, batch_words
 
 SHARD_BYTES = 4 << 20
@@ -213,8 +213,7 @@ def matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str =
     columns stay as they are; ``out`` must not be among them.
     """
     spark = docs.sparkSession
-    if out in docs.columns:
-        raise ValueError(f"column {out} exists already")
+    require_free(docs, out)
     items = benchmark.select(F.col(item_id).cast("string").alias("name"), F.col(item_text).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     blocks = -(-size // block_bytes) or 1

@@ -16,17 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assetflow.llm.tables import free_name, lists, split_by_ids, stored
+from assetflow.llm.tables import free_name, lists, require_free, split_by_ids, stored
 from assetflow.llm.words import mix
 
 RUN_LINES = 3
+WHITE_SPACE = " \t\r\v\f"      # around a line; it doesn't count
 RUN_CHARS = 40      # a run with fewer characters is too common to count as a copy
 LONG_WORDS = 50     # fewer lines are a run too if they have more words than this
 
 
 def _lines(text: Column) -> Column:
     """(hash, characters, words) of a text's lines that aren't blank, white space around them left out."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x, F.lit(WHITE_SPACE))), lambda x: x != "")
     return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("chars"),
                                                  F.size(F.split(x, r"\s+")).alias("words")))
 
@@ -116,6 +117,8 @@ def dedup_lines(docs: DataFrame, run: int = RUN_LINES, least_chars: int = RUN_CH
     empty text. Blank lines stay, and so do null texts and rows without an id.
     ``removed`` names a column to add with the number of lines deleted.
     """
+    if removed:
+        require_free(docs, removed)
     cut = free_name(docs, "cut")
     found = repeated_lines(docs, run, least_chars, doc_id, text).toDF(doc_id, cut)
     found = stored(found, "repeated-lines")
@@ -123,7 +126,7 @@ def dedup_lines(docs: DataFrame, run: int = RUN_LINES, least_chars: int = RUN_CH
     start = F.struct(F.lit(0).alias("n"), F.array().cast("array<string>").alias("kept"))
 
     def step(state: Column, line: Column) -> Column:
-        counts = F.trim(line) != ""
+        counts = F.trim(line, F.lit(WHITE_SPACE)) != ""
         gone = counts & F.array_contains(cut, state["n"])
         return F.struct((state["n"] + counts.cast("int")).alias("n"),
                         F.when(gone, state["kept"]).otherwise(F.concat(state["kept"], F.array(line))).alias("kept"))

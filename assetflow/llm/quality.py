@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from assetflow.llm.tables import lists, stored
+from assetflow.llm.tables import lists, require_free, stored
 from assetflow.llm.words import _hash, mix, slices
 
 FEATURES = 1 << 18
@@ -105,6 +105,10 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, cos
     return weights, bias
 
 
+class LabelsMissing(ValueError):
+    """The training rows don't have both labels."""
+
+
 @dataclass
 class Model:
     ratio: np.ndarray       # value of each feature
@@ -117,6 +121,11 @@ class Model:
         return np.bincount(text, (self.ratio * self.weight)[feature], n) / np.maximum(length, 1e-9) + self.bias
 
 
+def neutral() -> Model:
+    """A model that has learnt nothing: all texts score 0.5."""
+    return Model(np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 4.0)
+
+
 def sampled(rows: DataFrame, draw: Column, most: int) -> DataFrame:
     """At most ``most`` rows, and about as many where there are more: those with the smallest ``draw``, a hash."""
     n = rows.count()
@@ -142,7 +151,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", fit_row
                           F.xxhash64(F.col(doc_id)).alias("draw")), "labelled-ngrams")
     total = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if set(total) != {0, 1}:
-        raise ValueError("training rows must have both labels")
+        raise LabelsMissing("training rows must have both labels")
     counted = rows.select("label", F.explode("grams").alias("gram")).groupBy("gram").agg(
         F.sum("label").alias("good"), F.count("*").alias("all")).toArrow()     # at most FEATURES rows
     seen = np.zeros((2, FEATURES))
@@ -166,8 +175,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", out: str = "score")
     """Add column ``out``: 0 to 1, higher for better texts, 0.5 on the border.
     A text without n-grams (null, empty, blank) gets the model's bias alone.
     ``out`` must not be among the columns."""
-    if out in docs.columns:
-        raise ValueError(f"column {out} exists already")
+    require_free(docs, out)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")

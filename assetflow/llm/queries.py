@@ -80,10 +80,14 @@ def documents_sharded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
-    """Fitted to the labelled documents, but for the third held out."""
+    """Fitted to the labelled documents, but for the third held out. Without both
+    labels among them there is nothing to learn, and no document is rejected."""
     ids = F.col("doc_id")
     known = labels.where(~quality.held_out(ids) & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
-    return quality.train(quality.labelled_texts(docs.select("doc_id", "text"), known))
+    try:
+        return quality.train(quality.labelled_texts(docs.select("doc_id", "text"), known))
+    except quality.LabelsMissing:
+        return quality.neutral()
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

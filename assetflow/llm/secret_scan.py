@@ -1,7 +1,8 @@
 """Secrets in texts: known shapes, and literals assigned to names that sound secret.
 
 Besides three fixed patterns, source code and configuration lines are read as
-(name, value) pairs: ``name = "literal"``, ``name: literal``, ``"name" => 'literal'``.
+(name, value) pairs: ``name = "literal"``, ``name: literal``, ``"name" => 'literal'``,
+``<name>literal</name>``, with escapes, three quotes and joined strings.
 A value that is itself a name assigned before stands for that name's literal, so
 ``K = "…"`` and later ``password = K`` marks the literal where it is written. A
 literal counts when the words of its target's name and its own look add up to a
@@ -13,19 +14,27 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assetflow.llm.tables import require_free
+
 KINDS = ["assign", "access", "hex", "literal"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name, operator, then a quoted literal or a bare word
+# name, operator, then three quotes, a quoted literal or a bare word
 PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?!/))[ \t]*"""
-                  r"""(?:"([^"\n]+)"|'([^'\n]+)'|([\w+/.=$-]+))""", re.A)
+                  r"""(?:(\"{3}|'{3})|"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|([\w+/.=$-]+))""", re.A)
+TRIPLE, BARE = 2, 5     # groups of PAIR
+JOINED = re.compile(r"""\s*+(?:\+|\.{1,2}|&)\s*+(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)')""")
+# <add key="name" value="literal"/> and <name>literal</name>
+ATTRIBUTES = re.compile(r"""\b(?:key|name)[ \t]*=[ \t]*["']([^"'<>\n]+)["']\s+value[ \t]*=[ \t]*["']([^"'<>\n]+)["']""", re.I)
+ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*+)>([^<>\s]++)</\1>")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 # How strongly a word in a name speaks for a secret.
@@ -50,21 +59,51 @@ def literal_score(value: str) -> float:
     return min(entropy / 10, 0.4) + 0.2 * mixed
 
 
+def name_literal_pairs(text: str) -> Iterator[tuple[str, int, int, str, bool]]:
+    """(name, start, end, value, whether it is a bare word) of all assignments, in order.
+
+    A literal joined from several ("a" + "b") reaches from the first to the last.
+    """
+    at, unclosed = 0, set()
+    while m := PAIR.search(text, at):
+        kind, value = m.lastindex, m[m.lastindex]
+        start, end = m.span(kind)
+        at = m.end()
+        if kind == TRIPLE:
+            start, end = end, -1 if value in unclosed else text.find(value, end)
+            if end < 0:
+                unclosed.add(value)
+                continue
+            at, value = end + 3, text[start:end]
+        elif kind != BARE:
+            parts = [value]
+            while more := JOINED.match(text, at):
+                parts.append(more[more.lastindex])
+                at = more.end()
+                end = at - 1
+            value = "".join(parts)
+        if " " in value or "\n" in value:
+            at = start                          # a quoted phrase may hold pairs itself
+        yield m[1], start, end, value, kind == BARE
+    if "<" in text:
+        for pattern in (ATTRIBUTES, ELEMENT):
+            for m in pattern.finditer(text):
+                yield m[1], *m.span(2), m[2], False
+
+
 def assigned_literals(text: str) -> set[tuple[int, int]]:
     """Spans of literals that reach the least score through any name they are assigned to."""
-    if "=" not in text and ":" not in text:
+    if "=" not in text and ":" not in text and "</" not in text:
         return set()
-    constants: dict[str, tuple[int, int]] = {}
-    found, at = set(), 0
-    while m := PAIR.search(text, at):
-        name, group = m[1], m.lastindex
-        at = m.start(group) if " " in m[group] else m.end()     # a quoted phrase may hold pairs itself
-        span = m.span(group)
-        if group == 4 and m[4] in constants:
-            span = constants[m[4]]              # a name: go on to the literal it stands for
-        constants[name] = span
-        if (score := name_score(name)) and score + literal_score(text[slice(*span)]) >= LEAST_SCORE:
-            found.add(span)
+    constants: dict[str, tuple[int, int, str]] = {}
+    found = set()
+    for name, start, end, value, bare in name_literal_pairs(text):
+        literal = start, end, value
+        if bare and value in constants:
+            literal = constants[value]          # a name: go on to the literal it stands for
+        constants[name] = literal
+        if (score := name_score(name)) and score + literal_score(literal[2]) >= LEAST_SCORE:
+            found.add(literal[:2])
     return found
 
 
@@ -88,8 +127,7 @@ def secret_spans(docs: DataFrame, text: str = "text", out: str = "secrets") -> D
     """Add array column ``out``: kind, start and end (characters, end exclusive)
     of each secret in order of start. A null text has none; ``out`` must not be
     among the columns."""
-    if out in docs.columns:
-        raise ValueError(f"column {out} exists already")
+    require_free(docs, out)
     return docs.withColumn(out, _finder()(F.col(text)))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from assetflow.llm.tables import lists
+from assetflow.llm.tables import lists, require_free
 from assetflow.llm.words import slices
 
 SPACE = "▁"
@@ -232,8 +232,7 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", out: str
     A null or empty text has no ids. ``model_file`` is read once, by the driver;
     ``out`` must not be among the columns.
     """
-    if out in docs.columns:
-        raise ValueError(f"column {out} exists already")
+    require_free(docs, out)
     with open(model_file, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
     return docs.withColumn(out, _encoder(model)(F.col(text)))
@@ -249,6 +248,5 @@ def decode_ids(docs: DataFrame, model_file: str, ids: str = "ids", out: str = "d
         count = np.asarray(pc.fill_null(pc.list_value_length(ids), 0), np.int64)
         return pa.array(_codec(model.value).decode(np.asarray(ids.flatten(), np.int32), count), pa.string())
 
-    if out in docs.columns:
-        raise ValueError(f"column {out} exists already")
+    require_free(docs, out)
     return docs.withColumn(out, decode(F.col(ids)))

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assetflow.llm.tables import free_name
+from assetflow.llm.tables import free_name, require_free
 
 SLOTS = 65_537      # prime, and at least 100 times the shards for even shares
 
@@ -44,8 +44,7 @@ def assign_shards(rows: DataFrame, shards: list[str], key: str = "doc_id", out:
     columns instead, so that they don't pile up. The table goes to all executors
     as one value; its size is that of ``slots``, whatever the number of rows.
     """
-    if out in rows.columns:
-        raise ValueError(f"column {out} exists already")
+    require_free(rows, out)
     table = rows.sparkSession.createDataFrame(
         [(slot, shards[shard]) for slot, shard in enumerate(lookup_table(shards, slots))], "slot int, shard string")
     slot, name = free_name(rows, "slot"), out

@@ -68,6 +68,12 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def require_free(df: DataFrame, name: str) -> None:
+    """Raise an error if ``df`` has a column ``name``, in upper or lower case."""
+    if free_name(df, name) != name:
+        raise ValueError(f"column {name} exists already")
+
+
 def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     """An Arrow list column from its values laid end to end."""
     offsets = np.zeros(len(counts) + 1, np.int32)
