@@ -21,7 +21,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Delete later copies of line runs; documents of which nothing is left go."""
     name = free_name(docs, "removed")
     out = line_dedup.dedup_lines(docs, removed=name)
-    return out.where((F.col(name) == 0) | (F.trim("text") != "")).drop(name)
+    return out.where((F.col(name) == 0) | (F.trim("text", F.lit("\n" + line_dedup.WHITE_SPACE)) != "")).drop(name)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
