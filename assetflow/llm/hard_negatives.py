@@ -133,9 +133,14 @@ def _packs(rows: DataFrame, size: int, part: str, *more: str) -> DataFrame:
 
 
 def _pairs(blocks: DataFrame, shards: DataFrame) -> DataFrame:
-    """Every block of anchors beside every shard of vectors of the same length."""
+    """Every block of anchors beside every shard of vectors of the same length.
+
+    A merge join, as the blocks are repeated for each shard: Spark estimates them at
+    their size before that and would broadcast them all.
+    """
     n = (shards.agg(F.max("shard")).first()[0] or 0) + 1
-    return blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))).join(shards, ["dim", "shard"])
+    return (blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
+            .join(shards.hint("merge"), ["dim", "shard"]))
 
 
 def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 3,

@@ -83,6 +83,12 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in got} == negatives_of(x, labels, ids, range(0, 200, 10))
 
 
+def test_anchors_repeated_for_each_shard_are_not_broadcast(spark):
+    rows = [(i, [1.0, i], i % 2) for i in range(20)]
+    found = hard_negatives.hard_negatives(table(spark, rows), F.col("vec_id") % 10 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_vectors(spark):
     none = table(spark, ODD[:1]).limit(0)
     assert vector_dedup.near_duplicate_vectors(none).count() == 0
