@@ -83,7 +83,7 @@ def price_orders_asof(orders: DataFrame, quote_log: DataFrame) -> DataFrame:
     both = quotes.unionByName(rows, allowMissingColumns=True)
     chunk = time_chunk(both, F.col("__t"))
     filled = running(both, ["stock_id"], [F.col("__t"), F.col("__side"), F.col("__s")],
-                     [Agg("price", "last", F.col("__p"))], chunk=chunk)
+                     [Agg("price", "last", F.col("__p"))], chunk=chunk, grown=True)
     out = filled.where(F.col("__side") == 1)
     reason = (F.when(F.col("price").isNull(), F.lit("no_quote"))
               .when(F.col("quantity").isNull(), F.lit("null_quantity")))

@@ -13,7 +13,7 @@ from assetflow.plans import analytics, capture, changelogs, inputs, jobs
 def many_chunks(spark):
     spark.conf.set(scan.ROWS_CONF, "300")
     yield
-    for name in (scan.ROWS_CONF, scan.TIME_BOUNDS_CONF, scan.OFFSET_BOUNDS_CONF):
+    for name in (scan.ROWS_CONF, scan.TIME_BOUNDS_CONF, scan.OFFSET_BOUNDS_CONF, scan.HOT_CONF):
         spark.conf.unset(name)
 
 
@@ -44,6 +44,21 @@ def test_a_burst_is_spread_over_chunks(spark, many_chunks):
     assert len(sizes) == 10 and max(sizes) < 600
 
 
+def test_only_hot_keys_are_split(spark, many_chunks):
+    uid = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") + 10)
+    rows = spark.range(3000).select(uid.alias("uid"), F.lit("A").alias("stock_id"), F.col("id").alias("seq"),
+                                    F.timestamp_seconds(F.col("id")).alias("ts"))
+    scan.configure_chunking(rows, ts="ts", offset=None, row=F.to_json(F.struct("uid", "stock_id")))
+    count = lambda df, keys: scan.running(df, keys, [F.col("ts")], [scan.Agg("n", "sum", F.lit(1))], scan.time_chunk(df))
+    split = count(rows, ["uid"])
+    assert [r.n for r in split.where("uid = 7").orderBy("seq").collect()] == list(range(1, 1001))
+    assert split.where("uid <> 7 and n = 1").count() == 2000
+    assert scans(split) == 2
+
+    scan.configure_chunking(rows.where("uid <> 7"), ts="ts", offset=None, row=F.to_json(F.struct("uid")))
+    assert scan.time_chunk(rows) is not None and scans(count(rows.where("uid <> 7"), ["uid"])) == 0
+
+
 def test_capture_keeps_rejected_events(spark, data_root):
     base = f"{data_root}/odd"
     store = capture.capture_store(spark, base)
