@@ -1,10 +1,13 @@
 """Range lookups read only the days that are asked for."""
 
+import random
 import re
 import tempfile
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from assetflow.operators import trend
 from assetflow.operators.trend import DAY_MS, day_of, trend_range
 from assetflow.plans import accounts, jobs
 from assetflow.sinks.versioned import VersionedStore
@@ -44,3 +47,24 @@ def test_lookups_equal_the_trend(spark, small):
     want = asked.join(trend, "uid").where("ts between start_ts and end_ts").select("request_id", "uid", "ts", "asset")
     got = accounts.asset_trend_range(spark, small)
     assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+
+
+def test_series_have_one_point_a_time_and_shuffle_no_heartbeats(spark):
+    rnd = random.Random(5)
+    times = {(u, rnd.choice([10_000_000, 60_000_000, 1_000, 300]) * rnd.randrange(120) + rnd.choice([0, 0, 300])) for u in range(12) for _ in range(25)}
+    rows = spark.createDataFrame([(u, i, t, float(i)) for i, (u, t) in enumerate(sorted(times))], "uid long, seq long, us long, total_value double")
+    rows = rows.select("uid", "seq", F.timestamp_micros("us").alias("ts"), "total_value").where("total_value % 7 <> 3").persist()
+    until = datetime(1970, 1, 1, 1, 30, tzinfo=timezone.utc)
+    changes, beats = {}, {(r.uid, r.ts): r.asset for r in trend.snapshot_heartbeat(rows, until).collect()}
+    for r in trend.snapshot_on_change(rows).collect():
+        changes.setdefault((r.uid, r.ts), set()).add(r.asset)
+    got = trend.trend_series(rows, until)
+    points = {(r.uid, r.ts): r.asset for r in got.collect()}
+    assert got.count() == len(points) and points.keys() == changes.keys() | beats.keys()
+    assert all(v == beats[k] if k in beats else v in changes[k] for k, v in points.items())
+    clock = trend.clock_series(rows, until)
+    points = {(r.uid, r.ts): r.asset for r in clock.collect()}
+    assert clock.count() == len(points) and all(points[k] in v for k, v in changes.items())
+    for series in (got, clock):
+        plan = series._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.strip().startswith("Union")
