@@ -53,7 +53,7 @@ def test_only_hot_keys_are_split(spark, many_chunks):
     split = count(rows, ["uid"])
     assert [r.n for r in split.where("uid = 7").orderBy("seq").collect()] == list(range(1, 1001))
     assert split.where("uid <> 7 and n = 1").count() == 2000
-    assert scans(split) == 2
+    assert scans(split) == 1
 
     scan.configure_chunking(rows.where("uid <> 7"), ts="ts", offset=None, row=F.to_json(F.struct("uid")))
     assert scan.time_chunk(rows) is not None and scans(count(rows.where("uid <> 7"), ["uid"])) == 0
