@@ -53,12 +53,19 @@ def test_only_hot_keys_are_split(spark, many_chunks):
     split = count(rows, ["uid"])
     assert [r.n for r in split.where("uid = 7").orderBy("seq").collect()] == list(range(1, 1001))
     assert split.where("uid <> 7 and n = 1").count() == 2000
-    assert scans(split) == 1
+    assert scans(split) == 0 and scan.CHUNK in split._jdf.queryExecution().executedPlan().toString()
 
     scan.configure_chunking(rows.where("uid <> 7"), ts="ts", offset=None, row=F.to_json(F.struct("uid")))
     assert scan.time_chunk(rows) is not None and scans(count(rows.where("uid <> 7"), ["uid"])) == 0
 
 
+def test_keys_that_are_whole_stay_together(spark):
+    rows = spark.range(100).select((F.col("id") % 5).alias("uid"), F.timestamp_seconds(F.col("id")).alias("ts"))
+    once = scan.running(rows, ["uid"], [F.col("ts")], [scan.Agg("n", "sum", F.lit(1))])
+    plan = once.groupBy("uid", "n").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_capture_keeps_rejected_events(spark, data_root):
     base = f"{data_root}/odd"
     store = capture.capture_store(spark, base)
