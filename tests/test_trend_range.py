@@ -68,3 +68,14 @@ def test_series_have_one_point_a_time_and_shuffle_no_heartbeats(spark):
     for series in (got, clock):
         plan = series._jdf.queryExecution().optimizedPlan().toString()
         assert plan.strip().startswith("Union")
+
+
+def test_runs_stand_for_the_points_of_the_series(spark):
+    rows = spark.createDataFrame([(1, 0, 86_399_500, 5.0), (1, 1, 86_400_000, 6.0), (1, 2, 3 * 86_400_000 + 7, 7.0), (2, 0, 120_000, 1.0)],
+                                 "uid long, seq long, ms long, total_value double").withColumn("ts", F.timestamp_millis("ms"))
+    until = rows.select(F.timestamp_seconds(F.lit(5 * 86_400))).first()[0]
+    runs = trend.trend_runs(rows, until)
+    want = trend.trend_series(rows, until).withColumn("day", trend.day_of(F.col("ts")))
+    key = lambda r: tuple(r)
+    assert runs.count() < 20
+    assert sorted(map(key, trend.points_of_runs(runs).collect())) == sorted(map(key, want.collect()))
