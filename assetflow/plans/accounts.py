@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.operators import accounts as A
-from assetflow.operators.trend import trend_range
+from assetflow.operators.trend import points_of_runs, trend_range
 from assetflow.plans import inputs, jobs
 from assetflow.schemas import QUOTE
 from assetflow.sinks.versioned import VersionedStore
@@ -111,10 +111,10 @@ def profit_lookup(spark: SparkSession, base: str) -> DataFrame:
 def asset_trend_range(spark: SparkSession, base: str) -> DataFrame:
     """The points that each asset trend request asks for."""
     trend = jobs.asset_trend_store(spark, base).read_table("user_asset_snapshot")
-    return trend_range(_requests(spark, base, "asset_trend"), trend, "asset")
+    return trend_range(_requests(spark, base, "asset_trend"), points_of_runs(trend, "asset"), "asset")
 
 
 def profit_trend_range(spark: SparkSession, base: str) -> DataFrame:
     """The points that each profit trend request asks for."""
     trend = jobs.profit_trend_store(spark, base).read_table("user_profit_snapshot")
-    return trend_range(_requests(spark, base, "profit_trend"), trend, "profit")
+    return trend_range(_requests(spark, base, "profit_trend"), points_of_runs(trend, "profit"), "profit")

@@ -79,3 +79,23 @@ def test_runs_stand_for_the_points_of_the_series(spark):
     key = lambda r: tuple(r)
     assert runs.count() < 20
     assert sorted(map(key, trend.points_of_runs(runs).collect())) == sorted(map(key, want.collect()))
+
+
+def _runs(spark, rows):
+    return spark.createDataFrame(rows, "uid long, asset double, first_ts long, last_ts long").withColumn("day", day_of(F.col("first_ts")))
+
+
+def test_runs_are_merged_point_by_point(spark):
+    m = trend.MINUTE_MS
+    old = _runs(spark, [(1, 5.0, 0, 10 * m), (1, 5.0, 90, 90), (1, 4.0, DAY_MS, DAY_MS + m), (2, 7.0, 0, 5 * m), (3, 1.0, 0, 2 * m)])
+    new = _runs(spark, [(1, 6.0, 5 * m, 12 * m), (1, 8.0, 7, 7), (2, 7.0, 0, 5 * m), (4, 2.0, 0, m)])
+    points = lambda runs: {(r.uid, r.ts): r.asset for r in trend.points_of_runs(runs).collect()}
+    merged = trend.merge_runs(old, new)
+    assert points(merged) == points(old) | points(new)
+    assert trend.points_of_runs(merged).count() == len(points(merged))
+    assert trend.merge_runs(new, new).count() == new.count()
+
+
+def test_stored_trends_have_no_row_a_minute(spark, small):
+    store = jobs.asset_trend_store(spark, small)
+    assert 20 * store.read_table("user_asset_snapshot").count() < jobs.trend_points(store, "user_asset_snapshot", "asset").count()
