@@ -96,6 +96,15 @@ def test_runs_are_merged_point_by_point(spark):
     assert trend.merge_runs(new, new).count() == new.count()
 
 
+def test_ranges_of_runs_equal_those_of_points(spark):
+    m = trend.MINUTE_MS
+    runs = _runs(spark, [(1, 5.0, 0, 10 * m), (1, 5.5, 90, 90), (1, 4.0, DAY_MS, DAY_MS + m), (2, 7.0, -3 * m, -m)]).persist()
+    asked = [(1, 0, 10 * m), (1, 1, 3 * m - 1), (1, 90, 90), (1, 91, m - 1), (1, -LONG, LONG), (2, -LONG - 1, -2 * m), (3, 0, LONG), (1, m, 0)]
+    requests = spark.createDataFrame([(i, *r) for i, r in enumerate(asked)], "request_id long, uid long, start_ts long, end_ts long")
+    got, want = (sorted(map(tuple, trend_range(requests, s, "asset").collect())) for s in (runs, trend.points_of_runs(runs)))
+    assert got == want and len(got) == 12 + 3 + 1 + 14 + 2
+
+
 def test_stored_trends_have_no_row_a_minute(spark, small):
     store = jobs.asset_trend_store(spark, small)
     assert 20 * store.read_table("user_asset_snapshot").count() < jobs.trend_points(store, "user_asset_snapshot", "asset").count()
