@@ -5,7 +5,7 @@ import pytest
 from helpers import assert_same, rows_of
 from pyspark.sql import functions as F
 
-from assetflow.operators import scan
+from assetflow.operators import scan, valuation
 from assetflow.plans import analytics, capture, changelogs, inputs, jobs
 
 
@@ -66,6 +66,17 @@ def test_keys_that_are_whole_stay_together(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_holdings_are_shuffled_once_by_stock_and_once_by_user(spark):
+    log = lambda rows, schema: spark.createDataFrame(rows, schema).withColumn("ts", F.timestamp_seconds("ts"))
+    quotes = log([("A", 2.0, False, 1, 10), ("A", 3.0, False, 2, 20)], "stock_id string, price double, is_delete boolean, seq long, ts long")
+    holdings = log([(1, "A", 5.0, False, 1, 1), (1, "A", 7.0, False, 2, 2), (2, "A", 1.0, False, 3, 25), (1, "B", 9.0, False, 4, 3)],
+                   "uid long, stock_id string, quantity double, is_delete boolean, seq long, ts long")
+    totals = valuation.position_total(valuation.valued_changes(holdings, quotes))
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    got = totals.withColumn("at", F.unix_seconds("ts")).collect()
+    assert sorted((r.uid, r.stock_id, r.seq, r["at"], r.position_total) for r in got) == [(1, "A", 2, 10, 14.0), (2, "A", 3, 25, 3.0)]
+
+
 def test_capture_keeps_rejected_events(spark, data_root):
     base = f"{data_root}/odd"
     store = capture.capture_store(spark, base)

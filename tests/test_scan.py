@@ -20,7 +20,8 @@ def test_chunked_equals_whole(spark):
     order = [F.col("t"), F.col("seq")]
     aggs = [Agg("s", "sum", F.coalesce(F.col("v"), F.lit(0.0))), Agg("mx", "max", F.col("v")),
             Agg("mn", "min", F.col("v"), inclusive=False), Agg("l", "last", F.col("v")),
-            Agg("lx", "last", F.col("v"), inclusive=False)]
+            Agg("lx", "last", F.col("v"), inclusive=False), Agg("f", "first", F.col("v")),
+            Agg("fa", "first", F.col("v"), inclusive=None), Agg("ma", "max", F.col("v"), inclusive=None)]
     chunked = running(df, ["k"], order, aggs, chunk=chunk_by_width(F.col("t"), 0, 37))
     whole = running(df, ["k"], order, aggs, chunk=None)
     w = Window.partitionBy("k").orderBy(*order)
@@ -30,8 +31,11 @@ def test_chunked_equals_whole(spark):
     b = {r.seq: r for r in whole.collect()}
     c = {r.seq: r for r in plain.collect()}
     assert a.keys() == b.keys() == c.keys()
+    for key in ("hot", "a", "b", "c"):
+        values = [r[3] for r in sorted(rows, key=lambda r: (r[2], r[1])) if r[0] == key and r[3] is not None]
+        assert {(r.fa, r.ma) for r in a.values() if r.k == key} == {(values[0], max(values))}
     for s in a:
-        for col in ["mx", "mn", "l", "lx"]:
+        for col in ["mx", "mn", "l", "lx", "f", "fa", "ma"]:
             assert a[s][col] == b[s][col], (s, col)
         assert abs(a[s]["s"] - b[s]["s"]) < 1e-9 and abs(a[s]["s"] - c[s]["s2"]) < 1e-9
 
